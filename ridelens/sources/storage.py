@@ -8,6 +8,7 @@ a restarted job must find its own earlier state there.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,11 +18,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session.
 
     Read from `spark.checkpoint.dir`; a session that only called
-    `SparkContext.setCheckpointDir` gets that folder instead.
+    `SparkContext.setCheckpointDir` gets that folder instead. A session on a
+    local master (one machine, as in tests) with neither gets a new folder of
+    its own; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="ridelens-work-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "No shared working folder: set spark.checkpoint.dir to a folder that all "

@@ -78,6 +78,8 @@ def _plain(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
+        return tuple(_plain(x) for x in v)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v).isoformat()
     if hasattr(v, "item"):
@@ -95,6 +97,8 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
                 row.append(None)
             elif isinstance(v, pd.Timestamp):
                 row.append(v.isoformat())
+            elif isinstance(v, tuple):
+                row.append(v)
             elif hasattr(v, "item"):
                 row.append(v.item())
             else:
