@@ -31,6 +31,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.sources.storage import work_root
+
 GRAPH_KEY = "__graph"
 
 
@@ -83,6 +85,7 @@ def pagerank_rounds(
         got = F.lit(1.0 - a) * F.col("amount")
         return summed.select(*keys, "id", (F.col("rank") + got).alias("rank"), got.alias("delta"))
 
+    work_root(weighted.sparkSession)
     edges = weighted.select(*keys, "src", "dst", "out_share").checkpoint()
     state = vertex_keys.select(*keys, "id", F.lit(a).alias("rank"), F.lit(a).alias("delta"))
     state = state.checkpoint()

@@ -23,6 +23,7 @@ from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_num
 from ridelens.operators.lookup import fits_broadcast
 from ridelens.plans.quality import failed_fields
 from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text
+from ridelens.sources.storage import work_root
 from ridelens.sources.tables import TRIP_COLUMNS
 
 TYPED_MEASURES = ("trip_length", "request_to_pickup", "passenger_fare", "driver_total_pay", "rideshare_profit")
@@ -108,6 +109,7 @@ def incremental_trip_load(
         done = ledger.select("source_file")
         done = F.broadcast(done) if fits_broadcast(done) else done
         files = files.join(done, "source_file", "left_anti")
+    work_root(spark)
     files = files.checkpoint()
     if files.isEmpty():
         return committed_table(spark, table_path, raw.columns)
