@@ -44,7 +44,7 @@ def pagerank_rounds(
     group_cols: Sequence[str] = (),
     max_rounds: int = 1000,
     small_vertices: bool = False,
-    rounds_per_check: int = 4,
+    rounds_per_check: int = 2,
 ) -> tuple[DataFrame, int]:
     """Scaled ranks and the number of rounds run (a multiple of `rounds_per_check`).
 

@@ -24,10 +24,13 @@ SPLIT_SEED = 7
 
 
 def _pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str, reg: float) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in categorical
-    ]
+    # One indexer for all category columns: their values are counted in a single pass.
+    indexer = StringIndexer(
+        inputCols=list(categorical),
+        outputCols=[f"{c}__idx" for c in categorical],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in categorical],
         outputCols=[f"{c}__vec" for c in categorical],
@@ -38,7 +41,7 @@ def _pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str, re
     )
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
                           solver="normal")
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def _prepare(e: DataFrame, categorical, numeric_exprs: dict, label_expr, keep: Sequence[str]) -> DataFrame:
@@ -62,9 +65,15 @@ def fit_and_score(
 ) -> DataFrame:
     """Train on a random `1 - test_fraction` of `data`, predict the rest.
 
-    Returns the held-out rows with `label` and `prediction`.
+    Each row draws one seeded uniform number that puts it in the training or
+    the held-out part. The model input (a few columns) is persisted while the
+    model is fitted, since fitting reads it more than once, and so that both
+    parts come from the same draw. Returns the held-out rows with `label` and
+    `prediction`.
     """
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    drawn = data.withColumn("__u", F.rand(seed)).persist()
+    train = drawn.where(F.col("__u") >= F.lit(test_fraction)).drop("__u")
+    test = drawn.where(F.col("__u") < F.lit(test_fraction)).drop("__u")
     model = _pipeline(categorical, numeric, "label", reg).fit(train)
     scored = model.transform(test)
     keep = [c for c in data.columns if c.startswith("trip_")]

@@ -23,8 +23,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read CSV files with a header; every column is text.
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Read CSV files (a folder, a file or a list of them) with a header; every column is text.
 
     Only an empty field reads as NULL; a quoted empty value reads as empty
     text. `multi_line` allows quoted values that span lines, at the cost of
@@ -43,16 +43,26 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", single_file: bool = False) -> None:
+def write_csv(
+    df: DataFrame,
+    path: str,
+    mode: str = "errorifexists",
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+) -> None:
     """Write `df` as CSV with a header row.
 
     `mode` is a save mode; the default refuses to write into an existing
     folder. `single_file` merges the rows into one partition first (for small
-    results only), keeping their order.
+    results only), keeping their order. `partition_by` writes one subfolder
+    per value of those columns.
     """
     out = df.coalesce(1) if single_file else df
+    writer = out.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     (
-        out.write.mode(mode)
+        writer.mode(mode)
         .options(**_COMMON)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

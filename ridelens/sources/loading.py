@@ -31,7 +31,7 @@ LEDGER = "_loaded_files"
 BATCH = "load_batch"
 
 
-def read_trip_files(spark: SparkSession, path: str) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw trip CSV files with a header: every field text, `received_at` a timestamp."""
     raw = read_csv_text(spark, path)
     cols = []
@@ -117,11 +117,13 @@ def incremental_trip_load(
     batch = 0 if last is None else int(last) + 1
 
     keep = F.broadcast(files) if fits_broadcast(files) else files
-    new_rows = raw.join(keep, "source_file", "left_semi").select(*raw.columns)
+    # The new files' rows feed two writes, so they are parsed once and kept.
+    new_rows = raw.join(keep, "source_file", "left_semi").select(*raw.columns).persist()
     good, bad = validate(new_rows)
     # Overwrite, not append: a rerun of a batch that stopped part way replaces it.
     good.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch}")
     bad.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={batch}")
+    new_rows.unpersist()
     files.select("source_file", F.lit(batch).alias(BATCH)).write.mode("append").parquet(
         f"{table_path}/{LEDGER}"
     )
