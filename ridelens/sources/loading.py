@@ -23,7 +23,7 @@ from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_num
 from ridelens.operators.lookup import fits_broadcast
 from ridelens.plans.quality import failed_fields
 from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text
-from ridelens.sources.storage import work_root
+from ridelens.sources.storage import path_exists, work_root
 from ridelens.sources.tables import TRIP_COLUMNS
 
 TYPED_MEASURES = ("trip_length", "request_to_pickup", "passenger_fare", "driver_total_pay", "rideshare_profit")
@@ -75,13 +75,11 @@ def load_trip_records(
 
 
 def _read_ledger(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The committed files, or None before the first commit."""
     path = f"{table_path}/{LEDGER}"
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:  # no ledger yet: nothing has been committed
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        return None
+    return spark.read.parquet(path)
 
 
 def committed_table(spark: SparkSession, table_path: str, columns=TRIP_COLUMNS) -> DataFrame:

@@ -44,3 +44,11 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, for one run's outputs."""
     return job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when `path` exists, asked of the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

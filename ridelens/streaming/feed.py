@@ -29,6 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelens.sources.storage import path_exists
 from ridelens.sources.tables import FEED_SCHEMA
 
 FEED_FIELDS = FEED_SCHEMA.fieldNames()
@@ -57,13 +58,6 @@ def read_feed(
     return reader.parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to `folder/batch_id=N`, unless that write already completed.
 
@@ -71,7 +65,7 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     keeps the output exactly once; an unfinished folder is overwritten.
     """
     target = f"{folder.rstrip('/')}/{BATCH_COL}={batch_id}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return
     df.write.mode("overwrite").parquet(target)
 
@@ -144,6 +138,8 @@ def run_first_delivery(feed: DataFrame, store: FeedStore) -> None:
     """Stage 1: append each event's first received copy to the trip table, once."""
 
     def write(updated: DataFrame, batch_id: int) -> None:
+        # Both outputs read the batch; a second read recomputes it from the same
+        # state version, so the two outputs always agree.
         new = updated.where(F.col("first_batch") == F.col("last_batch")).select("event_id", "first.*")
         write_batch(new.select(*FEED_FIELDS), store.trips, batch_id)
         dups = updated.where(F.col("copies") > 1).select(
