@@ -51,14 +51,20 @@ def epoch_seconds(c: Column | str) -> Column:
     )
 
 
-def epoch_text_to_date(c: Column | str) -> Column:
-    """UTC calendar date of the epoch seconds held by text.
+def epoch_text_to_date(c: Column | str, tz: str = "UTC") -> Column:
+    """Calendar date, in time zone `tz`, of the epoch seconds held by text.
 
-    Works on whole days since 1970-01-01, so the session time zone never
-    matters. `1672531200` and `1672531200.0` both give 2023-01-01.
+    For UTC this works on whole days since 1970-01-01; for another zone the
+    seconds are added to a zone-less epoch and converted from UTC to `tz`.
+    Either way the session time zone never matters. `1672531200` and
+    `1672531200.0` both give 2023-01-01 in UTC.
     """
-    days = F.floor(epoch_seconds(c) / F.lit(SECONDS_PER_DAY)).try_cast("int")
-    return F.date_from_unix_date(days)
+    seconds = epoch_seconds(c)
+    if tz.upper() in ("UTC", "Z", "+00:00", "GMT"):
+        days = F.floor(seconds / F.lit(SECONDS_PER_DAY)).try_cast("int")
+        return F.date_from_unix_date(days)
+    utc_wall = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
 
 
 def hour_of_day(c: Column | str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.parsing import epoch_text_to_date
 from ridelens.plans import graph as g
 from ridelens.sources.storage import new_run_folder
 from ridelens.sources.tables import trip_records, zone_lookup
@@ -68,6 +69,22 @@ def pagerank_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.pagerank_per_group(graph, "business")
 
 
+def zone_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone PageRank on each month's trips (UTC trip date, years merged), with the change from the month before.
+
+    All months are ranked in the same rounds over all zones; trips without a
+    readable date belong to no month.
+    """
+    trips = trip_records(spark, data_dir)
+    edges = trips.select(
+        F.month(epoch_text_to_date("date")).alias("month"),
+        F.col("pickup_location").alias("src"),
+        F.col("dropoff_location").alias("dst"),
+    )
+    graph = g.Graph(g.zone_vertices(zone_lookup(spark, data_dir)), edges)
+    return g.rank_changes(g.pagerank_per_group(graph, "month"), "month")
+
+
 def zone_graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The graph job: build the graph, keep ten triplets and the same-area pairs, rank zones.
 

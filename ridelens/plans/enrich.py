@@ -21,14 +21,16 @@ PICKUP_ATTRS = tuple(f"Pickup_{a}" for a in ZONE_ATTRS)
 DROPOFF_ATTRS = tuple(f"Dropoff_{a}" for a in ZONE_ATTRS)
 
 
-def type_trip_fields(trips: DataFrame, measures=MEASURES) -> DataFrame:
-    """Replace `date` by its UTC date and each measure by `decimal(18,4)`, in place."""
+def type_trip_fields(
+    trips: DataFrame, measures=MEASURES, measure_type: str = MONEY_TYPE, tz: str = "UTC"
+) -> DataFrame:
+    """Replace `date` by its date in `tz` and each measure by `measure_type`, in place."""
     cols = []
     for c in trips.columns:
         if c in measures:
-            cols.append(parse_number(c, MONEY_TYPE).alias(c))
+            cols.append(parse_number(c, measure_type).alias(c))
         elif c == "date":
-            cols.append(epoch_text_to_date(c).alias(c))
+            cols.append(epoch_text_to_date(c, tz).alias(c))
         else:
             cols.append(F.col(c))
     return trips.select(*cols)
@@ -39,13 +41,20 @@ def enrich_trips(
     zones: DataFrame,
     broadcast_zones: bool | None = None,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    tz: str = "UTC",
+    measure_type: str = MONEY_TYPE,
 ) -> DataFrame:
-    """Trips with both zones attached, typed measures, a UTC date and its month.
+    """Trips with both zones attached, typed measures, a calendar date and its month.
 
     Keys must equal a `LocationID` exactly as text (`07` is not `7`; NULL never
     matches). Zone attributes are copied unchanged (`NA` stays text). Bad
     number text becomes NULL. `month` has no year, so Januaries of different
     years fall together, as the monthly reports expect.
+
+    `tz` is the time zone of the trip date (UTC by default, never the
+    session's). `measure_type` is the measures' type: exact `decimal(18,4)`
+    by default; `"float"` narrows them to 32-bit floats as some older
+    reports did, at the cost of exact sums.
     """
     if broadcast_zones is None:
         broadcast_zones = fits_broadcast(zones, max_broadcast_rows)
@@ -53,5 +62,5 @@ def enrich_trips(
                  broadcast=broadcast_zones)
     out = lookup(out, zones, "dropoff_location", "LocationID", ZONE_ATTRS, "Dropoff_",
                  broadcast=broadcast_zones)
-    out = type_trip_fields(out)
+    out = type_trip_fields(out, measure_type=measure_type, tz=tz)
     return out.withColumn("month", F.month("date"))

@@ -321,3 +321,17 @@ def pagerank_per_group(
         small_vertices=small_state,
     )
     return ranks
+
+
+def rank_changes(ranks: DataFrame, period: str) -> DataFrame:
+    """Per vertex and period: its rank, its rank in the previous period, and the change.
+
+    `ranks` has `period`, `id` and `pagerank`. The first period of a vertex
+    has no previous rank and no change.
+    """
+    w = Window.partitionBy("id").orderBy(F.col(period).asc())
+    previous = F.lag("pagerank").over(w)
+    return ranks.select(
+        period, "id", "pagerank", previous.alias("previous_pagerank"),
+        (F.col("pagerank") - previous).alias("rank_change"),
+    )

@@ -76,3 +76,73 @@ def test_enrichment_matches_sql(spark, scale):
     actual = jobs.enriched(spark, folder).toPandas()
     expected = duck(folder).execute(reference_sql("enrich_trips")).df()
     assert_same_rows(actual, expected)
+
+
+def test_golden_reports(spark):
+    from ridelens.plans import reports
+    from ridelens.plans.enrich import enrich_trips
+    from tests import golden
+
+    e = enrich_trips(golden.trips(spark), golden.zones(spark)).cache()
+    assert reports.trip_count(e).first().row_count == 7
+    assert [tuple(r) for r in reports.monthly_trip_counts(e).collect()] == [
+        ("Lyft-1", 1), ("Other-10", 1), ("Uber-1", 4), ("Uber-2", 1)
+    ]
+    assert [tuple(r) for r in reports.monthly_profit(e).collect()] == [
+        ("Lyft-1", -1.0), ("Other-10", 3.0), ("Uber-1", 12.5), ("Uber-2", 0.5)
+    ]
+    assert [tuple(r) for r in reports.top_pickup_boroughs(e).collect()] == [
+        ("Staten Island", 10, 1), ("Brooklyn", 2, 1), ("Brooklyn", 1, 4), ("Queens", 1, 1)
+    ]
+    assert [tuple(r) for r in reports.top_borough_routes(e).collect()] == [
+        ("Brooklyn to Brooklyn", 35.0), ("Brooklyn to Staten Island", 30.0),
+        ("Queens to Brooklyn", 18.0), ("Staten Island to Unknown", 12.0),
+    ]
+    epm = {r.time_of_day: r.average_earning_per_mile for r in reports.earning_per_mile(e).collect()}
+    assert epm == {"morning": 3.0, "afternoon": 3.0, "evening": 4.0, "night": None}
+    waits = [(str(r.date), r.request_to_pickup) for r in reports.daily_wait(e).collect()]
+    assert waits == [("2023-01-02", 400.0), ("2023-01-01", 200.0), ("2024-01-01", 90.0)]
+    assert [tuple(r) for r in reports.low_volume_slots(e, max_trips=1).orderBy("Pickup_Borough").collect()] == [
+        ("Brooklyn", "night", 1), ("Queens", "afternoon", 1), ("Staten Island", "afternoon", 1)
+    ]
+    routes = [tuple(r) for r in reports.top_zone_routes(e).collect()]
+    assert routes == [
+        ("Alder to Birch", 1, 1, 2), ("Alder to Cedar", 1, 0, 1), ("Birch to Alder", 1, 0, 1),
+        ("Birch to Birch", 1, 0, 1), (None, 1, 0, 1), ("Cedar to NA", 0, 0, 0),
+    ]
+    assert [tuple(r) for r in reports.trips_between(e).collect()] == [("Brooklyn", "Staten Island", "Alder")]
+
+
+def test_results_ignore_session_time_zone_and_partitioning(spark):
+    from ridelens.plans import reports
+    from ridelens.plans.enrich import enrich_trips
+    from ridelens.sources.tables import trip_records, zone_lookup
+
+    folder = data_dir("sf0.001")
+    trips, zones = trip_records(spark, folder), zone_lookup(spark, folder)
+    base = reports.daily_wait_all_months(enrich_trips(trips, zones)).toPandas()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        shifted = reports.daily_wait_all_months(enrich_trips(trips.repartition(7), zones)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(shifted, base)
+
+
+def test_dates_in_another_time_zone(spark):
+    from ridelens.functions.parsing import epoch_text_to_date
+
+    df = spark.createDataFrame([("1672531200",), ("1672617599.5",)], "d string")
+    utc = [str(r[0]) for r in df.select(epoch_text_to_date("d")).collect()]
+    ny = [str(r[0]) for r in df.select(epoch_text_to_date("d", "America/New_York")).collect()]
+    assert utc == ["2023-01-01", "2023-01-01"]
+    assert ny == ["2022-12-31", "2023-01-01"]
+
+
+def test_float_measures_keep_input_precision(spark):
+    from ridelens.plans.enrich import enrich_trips
+    from tests import golden
+
+    e = enrich_trips(golden.trips(spark), golden.zones(spark), measure_type="float")
+    assert dict(e.dtypes)["driver_total_pay"] == "float"
