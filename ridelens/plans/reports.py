@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.labels import joined_label, strict_label
@@ -353,9 +353,8 @@ def pickup_zone_share(e: DataFrame) -> DataFrame:
     counts = e.groupBy("pickup_location", "Pickup_Zone", "Pickup_Borough").agg(
         count_rows().alias("trip_count")
     )
-    # One row per zone remains, so the grand total is a window over those few
-    # rows, not over the trips.
-    total = F.sum("trip_count").over(Window.partitionBy())
+    # The grand total is a scalar subquery over the per-zone counts.
+    total = counts.select(F.sum("trip_count")).scalar()
     return counts.select(
         F.col("pickup_location").alias("location_id"),
         "Pickup_Zone",

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.sources.storage import path_exists
@@ -80,10 +80,15 @@ def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
 
 
 def latest_state(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of an updating aggregation: the latest changelog row per key."""
+    """The current result of an updating aggregation: the latest changelog row per key.
+
+    An aggregation (`max_by` on the batch id), so a key updated in many
+    batches is reduced on the map side like any other.
+    """
     log = spark.read.parquet(changelog)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn", BATCH_COL)
+    values = [c for c in log.columns if c not in keys and c != BATCH_COL]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("__latest"))
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
 
 
 def run_to_end(writer, checkpoint: str) -> None:
