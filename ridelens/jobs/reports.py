@@ -157,3 +157,7 @@ def same_zone_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.service_zone_flows(enriched(spark, data_dir))
+
+
+def route_wait_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.route_wait_outliers(enriched(spark, data_dir))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.labels import joined_label, strict_label
@@ -396,3 +396,31 @@ def service_zone_flows(e: DataFrame) -> DataFrame:
     return e.groupBy("Pickup_service_zone", "Dropoff_service_zone").agg(
         count_rows().alias("trip_count"), exact_sum("driver_total_pay").alias("pay_sum")
     )
+
+
+def route_wait_outliers(e: DataFrame, z: float = 3.0, min_trips: int = 5) -> DataFrame:
+    """Borough-route days whose mean wait is far above that route's usual daily mean.
+
+    Each (Pickup_Borough, Dropoff_Borough, date) with at least `min_trips`
+    trips and a known mean wait is one route-day. A route's usual level is the
+    mean and population standard deviation of its route-day means; a day is
+    kept when its mean exceeds the usual mean by more than `z` deviations.
+    The trips are reduced to route-days first (one partial and final
+    aggregation); the per-route statistics are a window over those few rows.
+    """
+    days = (
+        e.where(F.col("date").isNotNull())
+        .groupBy("Pickup_Borough", "Dropoff_Borough", "date")
+        .agg(count_rows().alias("trip_count"), exact_mean("request_to_pickup").alias("avg_wait"))
+        .where((F.col("trip_count") >= F.lit(min_trips)) & F.col("avg_wait").isNotNull())
+    )
+    route = Window.partitionBy("Pickup_Borough", "Dropoff_Borough")
+    scored = days.select(
+        "*",
+        F.avg("avg_wait").over(route).alias("route_avg_wait"),
+        F.stddev_pop("avg_wait").over(route).alias("route_std_wait"),
+    ).withColumn(
+        "z_score", F.try_divide(F.col("avg_wait") - F.col("route_avg_wait"), F.col("route_std_wait"))
+    )
+    return scored.where(F.col("z_score") > F.lit(z)).orderBy(F.col("z_score").desc(), "Pickup_Borough",
+                                                              "Dropoff_Borough", "date")

@@ -146,3 +146,28 @@ def test_float_measures_keep_input_precision(spark):
 
     e = enrich_trips(golden.trips(spark), golden.zones(spark), measure_type="float")
     assert dict(e.dtypes)["driver_total_pay"] == "float"
+
+
+def test_route_wait_outliers_against_brute_force(spark):
+    import numpy as np
+
+    from ridelens.plans import reports
+
+    e = jobs.enriched(spark, data_dir("sf0.01"))
+    got = reports.route_wait_outliers(e, z=2.0, min_trips=2).toPandas()
+    rows = e.select("Pickup_Borough", "Dropoff_Borough", "date", "request_to_pickup").toPandas()
+    rows = rows[rows.date.notna()]
+    rows["w"] = rows.request_to_pickup.astype(float)
+    days = rows.groupby(["Pickup_Borough", "Dropoff_Borough", "date"]).agg(n=("date", "size"), s=("w", "sum"), c=("w", "count"))
+    days = days[(days.n >= 2) & (days.c > 0)]
+    days["avg"] = days.s / days.c
+    want = set()
+    for route, grp in days.groupby(level=[0, 1]):
+        mean, std = grp.avg.mean(), grp.avg.std(ddof=0)
+        for idx, r in grp.iterrows():
+            if std > 0 and (r.avg - mean) / std > 2.0:
+                want.add((idx[0], idx[1], str(idx[2])))
+    assert len(want) > 0
+    assert {(r.Pickup_Borough, r.Dropoff_Borough, str(r.date)) for r in got.itertuples()} == want
+    assert list(got.z_score) == sorted(got.z_score, reverse=True)
+    assert np.all(got.trip_count >= 2)
