@@ -23,26 +23,47 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _COMMON = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
-    """Read CSV files (a folder, a file or a list of them) with a header; every column is text.
-
-    Only an empty field reads as NULL; a quoted empty value reads as empty
-    text. `multi_line` allows quoted values that span lines, at the cost of
-    reading each file in one task.
-    """
-    df = (
-        spark.read.options(**_COMMON)
+def _text_reader(reader, multi_line: bool = False):
+    return (
+        reader.options(**_COMMON)
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
         .option("multiLine", str(multi_line).lower())
         .option("emptyValue", _EMPTY_MARK)
-        .csv(path)
     )
+
+
+def _restore_empty(df: DataFrame) -> DataFrame:
     return df.select(
         *[F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) for c in df.columns]
     )
 
 
+def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool = False) -> DataFrame:
+    """Read CSV files (a folder, a file or a list of them) with a header; every column is text.
+
+    Only an empty field reads as NULL; a quoted empty value reads as empty
+    text. `multi_line` allows quoted values that span lines, at the cost of
+    reading each file in one task.
+    """
+    return _restore_empty(_text_reader(spark.read, multi_line).csv(path))
+
+
+def read_csv_text_stream(spark: SparkSession, path: str, columns, max_files_per_trigger: int | None = None):
+    """CSV files arriving in `path` as a stream; every one of `columns` is text.
+
+    The stream source records in its checkpoint which files it has taken, so
+    each file is read once, whole, in one micro-batch.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    reader = _text_reader(spark.readStream).schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _restore_empty(reader.csv(path))
+
+
 def write_csv(
     df: DataFrame,
     path: str,

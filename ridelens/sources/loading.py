@@ -6,29 +6,37 @@ read, and sends the rest, unchanged and with the names of the failing
 fields, to a quarantine folder. Good plus quarantined rows are exactly the
 input rows.
 
-`incremental_trip_load` runs the same load over whatever files are present,
-skipping files that earlier runs committed. Each run writes its rows into a
-batch folder of its own and then records its files in a ledger; the ledger
-write is the commit. Readers only see batches the ledger names, so a run that
-stops part way leaves nothing visible, and its rerun overwrites the same
-batch folder.
+`incremental_trip_load` runs the same load over the files that arrived since
+its last run, as a file stream whose checkpoint records the files taken.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_number
-from ridelens.operators.lookup import fits_broadcast
 from ridelens.plans.quality import failed_fields
-from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text
-from ridelens.sources.storage import path_exists, work_root
+from ridelens.sources.batches import read_batches, write_batch
+from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text, read_csv_text_stream
 from ridelens.sources.tables import TRIP_COLUMNS
 
 TYPED_MEASURES = ("trip_length", "request_to_pickup", "passenger_fare", "driver_total_pay", "rideshare_profit")
-LEDGER = "_loaded_files"
-BATCH = "load_batch"
+
+# Schema of the typed trip table.
+TYPED_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            c,
+            T.DateType() if c == "date"
+            else T.TimestampType() if c == "received_at"
+            else T.DecimalType(18, 4) if c in TYPED_MEASURES
+            else T.StringType(),
+        )
+        for c in TRIP_COLUMNS
+    ]
+)
 
 
 def read_trip_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -74,55 +82,48 @@ def load_trip_records(
     return spark.read.parquet(table_path).select(*[c for c in raw.columns])
 
 
-def _read_ledger(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The committed files, or None before the first commit."""
-    path = f"{table_path}/{LEDGER}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return spark.read.parquet(path)
-
-
-def committed_table(spark: SparkSession, table_path: str, columns=TRIP_COLUMNS) -> DataFrame:
-    """The typed trip table as committed: only batches named in the ledger."""
-    ledger = _read_ledger(spark, table_path)
-    if ledger is None:
-        raise FileNotFoundError(f"no committed load in {table_path}")
-    batches = ledger.select(BATCH).distinct()
-    rows = spark.read.parquet(table_path)
-    return rows.join(F.broadcast(batches), BATCH, "left_semi").select(*columns)
-
-
 def incremental_trip_load(
-    spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str
+    spark: SparkSession,
+    landing_path: str,
+    table_path: str,
+    quarantine_path: str,
+    checkpoint_path: str,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Load the files of `raw` (by `source_file`) that no earlier run committed.
-
-    Returns the committed table after this run. Running again with no new
-    files changes nothing; a run stopped part way is redone by the next run,
-    with the same result as one uninterrupted run.
+    """Load the trip CSV files that arrived in `landing_path` since the last run.
+
+    The landing folder is read as a file stream: its checkpoint (in
+    `checkpoint_path`) records which files have been taken, so a run lists
+    the folder and parses only new files, each whole and once. Each
+    micro-batch is validated like `load_trip_records`; its typed rows and its
+    quarantined rows are written to folders named by the batch id, and a
+    batch whose write already completed is not written again. Running again
+    with no new files changes nothing; a run stopped part way resumes from
+    the checkpoint with the same final table as one uninterrupted run.
+    Returns the typed table.
     """
-    ledger = _read_ledger(spark, table_path)
-    files = raw.select("source_file").distinct()
-    if ledger is not None:
-        done = ledger.select("source_file")
-        done = F.broadcast(done) if fits_broadcast(done) else done
-        files = files.join(done, "source_file", "left_anti")
-    work_root(spark)
-    files = files.checkpoint()
-    if files.isEmpty():
-        return committed_table(spark, table_path, raw.columns)
-    last = ledger.agg(F.max(BATCH)).first()[0] if ledger is not None else None
-    batch = 0 if last is None else int(last) + 1
-
-    keep = F.broadcast(files) if fits_broadcast(files) else files
-    # The new files' rows feed two writes, so they are parsed once and kept.
-    new_rows = raw.join(keep, "source_file", "left_semi").select(*raw.columns).persist()
-    good, bad = validate(new_rows)
-    # Overwrite, not append: a rerun of a batch that stopped part way replaces it.
-    good.write.mode("overwrite").parquet(f"{table_path}/{BATCH}={batch}")
-    bad.write.mode("overwrite").parquet(f"{quarantine_path}/{BATCH}={batch}")
-    new_rows.unpersist()
-    files.select("source_file", F.lit(batch).alias(BATCH)).write.mode("append").parquet(
-        f"{table_path}/{LEDGER}"
+    raw = read_csv_text_stream(spark, landing_path, TRIP_COLUMNS, max_files_per_trigger)
+    raw = raw.withColumn("received_at", F.to_timestamp("received_at", TIMESTAMP_FORMAT))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        good, bad = validate(batch)
+        write_batch(good, table_path, batch_id)
+        write_batch(bad, quarantine_path, batch_id)
+        batch.unpersist()
+
+    query = (
+        raw.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint_path)
+        .trigger(availableNow=True)
+        .start()
     )
-    return committed_table(spark, table_path, raw.columns)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return loaded_table(spark, table_path)
+
+
+def loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The typed trip table written by `incremental_trip_load`."""
+    return read_batches(spark, table_path, TYPED_SCHEMA).select(*TRIP_COLUMNS)

@@ -29,11 +29,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.sources.storage import path_exists
+from ridelens.sources.batches import BATCH_COL, read_batches, write_batch
 from ridelens.sources.tables import FEED_SCHEMA
 
 FEED_FIELDS = FEED_SCHEMA.fieldNames()
-BATCH_COL = "batch_id"
 
 
 # --- Sources and idempotent batch outputs ---------------------------------------------
@@ -58,27 +57,6 @@ def read_feed(
     return reader.parquet(path)
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to `folder/batch_id=N`, unless that write already completed.
-
-    A replayed batch produces the same rows, so skipping a completed folder
-    keeps the output exactly once; an unfinished folder is overwritten.
-    """
-    target = f"{folder.rstrip('/')}/{BATCH_COL}={batch_id}"
-    if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
-        return
-    df.write.mode("overwrite").parquet(target)
-
-
-def read_batches(spark: SparkSession, folder: str, schema=None) -> DataFrame:
-    """All rows written by `write_batch` under `folder`, without the batch column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.option("recursiveFileLookup", "true").parquet(folder)
-    return df.drop(BATCH_COL) if BATCH_COL in df.columns else df
-
-
 def latest_state(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
     """The current result of an updating aggregation: the latest changelog row per key.
 

@@ -124,16 +124,22 @@ def test_incremental_load_laws(spark, scratch_dir):
     trips = trip_records(spark, folder)
     files = sorted(r.source_file for r in trips.select("source_file").distinct().collect())
     first = trips.where(F.col("source_file").isin(files[: len(files) // 2]))
-    table, bad = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "q")
+    rest = trips.where(~F.col("source_file").isin(files[: len(files) // 2]))
+    landing = os.path.join(scratch_dir, "landing")
+    args = [os.path.join(scratch_dir, n) for n in ("table", "quarantine", "checkpoint")]
 
-    one = loading.incremental_trip_load(spark, first, table, bad)
+    write_csv(first.repartition(3, "source_file"), landing)
+    one = loading.incremental_trip_load(spark, landing, *args)
     assert one.count() == loading.validate(first)[0].count()
-    # A run that stops after writing its batch but before committing it leaves nothing visible.
-    good, _ = loading.validate(trips.where(~F.col("source_file").isin(files[: len(files) // 2])))
-    good.limit(5).write.parquet(os.path.join(table, "load_batch=1"))
-    assert loading.committed_table(spark, table).count() == one.count()
-    full = loading.incremental_trip_load(spark, trips, table, bad)
-    again = loading.incremental_trip_load(spark, trips, table, bad)
+    # A batch that stopped after writing part of its output, before it completed,
+    # is written again in full by the next run.
+    loading.validate(rest)[0].limit(5).write.parquet(os.path.join(args[0], "batch_id=1"))
+    os.remove(os.path.join(args[0], "batch_id=1", "_SUCCESS"))
+    write_csv(rest.repartition(3, "source_file"), landing, mode="append")
+    full = loading.incremental_trip_load(spark, landing, *args)
+    again = loading.incremental_trip_load(spark, landing, *args)
     expected = duck(folder).execute(reference_sql("incremental_trip_load")).df()
     assert_same_rows(full.toPandas(), expected)
     assert_same_rows(again.toPandas(), expected)
+    bad = spark.read.option("recursiveFileLookup", "true").parquet(args[1])
+    assert full.count() + bad.count() == trips.count()
