@@ -17,7 +17,9 @@ from ridelens.plans.reference_sql import reference_sql
 
 @pytest.fixture(scope="module")
 def enriched(spark):
-    return report_jobs.enriched(spark, data_dir("sf0.01")).cache()
+    df = report_jobs.enriched(spark, data_dir("sf0.01")).cache()
+    yield df
+    df.unpersist()
 
 
 def test_distinct_estimates_within_five_percent(enriched):

@@ -20,7 +20,9 @@ def plan_of(df) -> str:
 
 
 @pytest.fixture(scope="module")
-def folder():
+def folder(spark):
+    # Plans read a cached copy when an equal plan was cached elsewhere; start clean.
+    spark.catalog.clearCache()
     return data_dir("sf0.01")
 
 
