@@ -25,7 +25,7 @@ def available() -> list[str]:
     return sorted(n for n in names if n != "enriched_trips")
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The statement for result `name`, with the shared enrichment filled in."""
     text = _read(name)
     if ENRICHED_MARKER in text:

@@ -12,7 +12,7 @@ from ridelens.jobs import estimates as jobs
 from ridelens.jobs import reports as report_jobs
 from ridelens.plans import estimates, models
 from tests.conftest import data_dir, duck
-from ridelens.plans.reference_sql import reference_sql
+from ridelens.plans.statements import sql_statement
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +93,7 @@ def test_scaled_borough_counts(enriched):
 def test_line_fit_matches_sql(spark):
     folder = data_dir("sf0.01")
     got = {r.business: r for r in jobs.pay_per_mile_fit(spark, folder).collect()}
-    want = duck(folder).execute(reference_sql("pay_per_mile_fit")).df()
+    want = duck(folder).execute(sql_statement("pay_per_mile_fit")).df()
     assert len(got) == len(want)
     for _, w in want.iterrows():
         g = got[None if w.business is None or w.business != w.business else w.business]

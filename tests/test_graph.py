@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.jobs import graph as jobs
 from ridelens.plans import graph as g
-from ridelens.plans.reference_sql import reference_sql
+from ridelens.plans.statements import sql_statement
 from tests import golden
 from tests.conftest import assert_same_rows, data_dir, duck
 
@@ -132,7 +132,7 @@ EXACT = [
 def test_graph_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     actual = getattr(jobs, name)(spark, folder).toPandas()
-    expected = duck(folder).execute(reference_sql(name)).df()
+    expected = duck(folder).execute(sql_statement(name)).df()
     assert_same_rows(actual, expected, rel=1e-12 if name == "weighted_edges" else 0.0)
 
 
@@ -140,11 +140,11 @@ def test_graph_matches_sql(spark, name, scale):
 def test_pagerank_matches_recursive_sql(spark, scale):
     folder = data_dir(scale)
     actual = jobs.pagerank(spark, folder).toPandas()
-    expected = duck(folder).execute(reference_sql("pagerank")).df()
+    expected = duck(folder).execute(sql_statement("pagerank")).df()
     assert_same_rows(actual, expected, rel=1e-9)
     assert actual.pagerank.sum() == pytest.approx(len(actual))
     top = jobs.top_ranked(spark, folder).toPandas()
-    expected_top = duck(folder).execute(reference_sql("top_ranked")).df()
+    expected_top = duck(folder).execute(sql_statement("top_ranked")).df()
     assert_same_rows(top, expected_top, ordered=True, rel=1e-9)
 
 

@@ -11,7 +11,7 @@ from ridelens.jobs import quality as jobs
 from ridelens.jobs import reports as report_jobs
 from ridelens.plans import exports, quality, reports
 from ridelens.plans.enrich import enrich_trips
-from ridelens.plans.reference_sql import reference_sql
+from ridelens.plans.statements import sql_statement
 from ridelens.sources import loading
 from ridelens.sources.csv import read_csv_text, write_csv
 from ridelens.sources.tables import TRIP_COLUMNS, trip_records, zone_lookup
@@ -37,7 +37,7 @@ ORDERED = {"unknown_location_keys"}
 def test_quality_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     actual = getattr(jobs, name)(spark, folder).toPandas()
-    expected = duck(folder).execute(reference_sql(name)).df()
+    expected = duck(folder).execute(sql_statement(name)).df()
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 
@@ -111,7 +111,7 @@ def test_load_trip_records(spark, scratch_dir):
     table = loading.load_trip_records(
         spark, raw, os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "bad")
     )
-    expected = duck(folder).execute(reference_sql("load_trip_records")).df()
+    expected = duck(folder).execute(sql_statement("load_trip_records")).df()
     assert_same_rows(table.toPandas(), expected)
     bad = spark.read.parquet(os.path.join(scratch_dir, "bad"))
     assert table.count() + bad.count() == trip_records(spark, folder).count()
@@ -138,7 +138,7 @@ def test_incremental_load_laws(spark, scratch_dir):
     write_csv(rest.repartition(3, "source_file"), landing, mode="append")
     full = loading.incremental_trip_load(spark, landing, *args)
     again = loading.incremental_trip_load(spark, landing, *args)
-    expected = duck(folder).execute(reference_sql("incremental_trip_load")).df()
+    expected = duck(folder).execute(sql_statement("incremental_trip_load")).df()
     assert_same_rows(full.toPandas(), expected)
     assert_same_rows(again.toPandas(), expected)
     bad = spark.read.option("recursiveFileLookup", "true").parquet(args[1])

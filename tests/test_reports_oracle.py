@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ridelens.jobs import reports as jobs
-from ridelens.plans.reference_sql import reference_sql
+from ridelens.plans.statements import sql_statement
 from tests.conftest import assert_same_rows, data_dir, duck
 
 # Reports whose row order is part of the result.
@@ -66,7 +66,7 @@ REPORTS = [
 def test_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     actual = getattr(jobs, name)(spark, folder).toPandas()
-    expected = duck(folder).execute(reference_sql(name)).df()
+    expected = duck(folder).execute(sql_statement(name)).df()
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 
@@ -74,7 +74,7 @@ def test_report_matches_sql(spark, name, scale):
 def test_enrichment_matches_sql(spark, scale):
     folder = data_dir(scale)
     actual = jobs.enriched(spark, folder).toPandas()
-    expected = duck(folder).execute(reference_sql("enrich_trips")).df()
+    expected = duck(folder).execute(sql_statement("enrich_trips")).df()
     assert_same_rows(actual, expected)
 
 

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridelens.jobs import streams as stream_jobs
-from ridelens.plans.reference_sql import reference_sql
+from ridelens.plans.statements import sql_statement
 from ridelens.sources.tables import FEED_SCHEMA
 from ridelens.streaming import jobs
 from ridelens.streaming.feed import FeedStore, read_feed
@@ -38,7 +38,7 @@ FLOAT_SUMS = [
 def test_stream_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     actual = getattr(stream_jobs, name)(spark, folder).toPandas()
-    expected = duck(folder).execute(reference_sql(name)).df()
+    expected = duck(folder).execute(sql_statement(name)).df()
     ordered = name == "stream_top_zone_routes"
     assert_same_rows(actual, expected, ordered=ordered, rel=1e-9 if name in FLOAT_SUMS else 0.0)
 
@@ -83,7 +83,7 @@ def test_restart_gives_the_same_table(spark, scratch_dir):
     whole = FeedStore(os.path.join(scratch_dir, "whole"))
     straight = jobs.load_trip_feed(spark, read_feed(spark, src), whole)
 
-    expected = duck(data_dir("sf0.001")).execute(reference_sql("stream_load_trip_feed")).df()
+    expected = duck(data_dir("sf0.001")).execute(sql_statement("stream_load_trip_feed")).df()
     for table in (first_run, rerun, straight):
         assert_same_rows(table.toPandas(), expected)
     # Windowed results resume from the same stage-1 table too.
