@@ -42,12 +42,14 @@ def read_feed(
     spark: SparkSession,
     path: str,
     file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
     """The feed as a stream of Parquet files under `path`, with the declared schema.
 
     Files are taken oldest first, so arrival order is kept across
-    micro-batches; `file_glob` limits which file names are read.
+    micro-batches; `file_glob` limits which file names are read. A backlog is
+    split into micro-batches of at most `max_files_per_trigger` files, so a
+    restart after a long stop does not build one huge batch.
     """
     reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", "false")
     if file_glob:
