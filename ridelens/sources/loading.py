@@ -45,7 +45,7 @@ def read_trip_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     cols = []
     for c in raw.columns:
         if c == "received_at":
-            cols.append(F.to_timestamp(F.col(c), TIMESTAMP_FORMAT).alias(c))
+            cols.append(F.try_to_timestamp(F.col(c), F.lit(TIMESTAMP_FORMAT)).alias(c))
         else:
             cols.append(F.col(c))
     return raw.select(*cols)
@@ -103,7 +103,7 @@ def incremental_trip_load(
     Returns the typed table.
     """
     raw = read_csv_text_stream(spark, landing_path, TRIP_COLUMNS, max_files_per_trigger)
-    raw = raw.withColumn("received_at", F.to_timestamp("received_at", TIMESTAMP_FORMAT))
+    raw = raw.withColumn("received_at", F.try_to_timestamp(F.col("received_at"), F.lit(TIMESTAMP_FORMAT)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
