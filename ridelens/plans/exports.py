@@ -9,6 +9,8 @@ however many reports follow.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,25 +101,36 @@ BATCH_REPORTS = (
 
 
 def trip_report_batch(
-    spark: SparkSession, trips: DataFrame, zones: DataFrame, output_dir: str, mode: str = "errorifexists"
+    spark: SparkSession,
+    trips: DataFrame,
+    zones: DataFrame,
+    output_dir: str,
+    mode: str = "errorifexists",
+    parallel_jobs: int = 4,
 ) -> DataFrame:
     """Enrich once, run every report, write each one and the three CSV exports.
 
     The enriched trips are written to `output_dir/enriched` (Parquet,
     partitioned by month) and every report reads that copy; each report is
     written as Parquet to `output_dir/reports/<name>` and the monthly exports
-    as CSV to `output_dir/exports/<export>`. Returns one row per written
-    report: `report`, `rows` and `path`.
+    as CSV to `output_dir/exports/<export>`. Up to `parallel_jobs` report
+    writes run at the same time. Returns one row per written report:
+    `report`, `rows` and `path`.
     """
     root = output_dir.rstrip("/")
     enrich_trips(trips, zones).write.mode(mode).partitionBy("month").parquet(f"{root}/enriched")
     e = spark.read.parquet(f"{root}/enriched")
     e = e.select(*[c for c in e.columns if c != "month"], "month")
-    written = []
-    for name, report in BATCH_REPORTS:
-        path = f"{root}/reports/{name}"
+    written = [(name, f"{root}/reports/{name}") for name, _ in BATCH_REPORTS]
+
+    def write(item) -> None:
+        (name, report), (_, path) = item
         report(e).write.mode(mode).parquet(path)
-        written.append((name, path))
+
+    # The reports are independent jobs over the same written table; a few are
+    # submitted at once so that small jobs share the cluster instead of queuing.
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        list(pool.map(write, zip(BATCH_REPORTS, written)))
     monthly_report_exports(e, f"{root}/exports", mode=mode)
     summary = None
     for name, path in written:
