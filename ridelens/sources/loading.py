@@ -18,11 +18,14 @@ from pyspark.sql import types as T
 
 from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_number
 from ridelens.plans.quality import failed_fields
-from ridelens.sources.batches import read_batches, write_batch
+from ridelens.sources.batches import BATCH_COL, write_batch
 from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text, read_csv_text_stream
+from ridelens.sources.storage import path_exists
 from ridelens.sources.tables import TRIP_COLUMNS
 
 TYPED_MEASURES = ("trip_length", "request_to_pickup", "passenger_fare", "driver_total_pay", "rideshare_profit")
+# Folder, beside the batches, that records the source files each batch loaded.
+LOADED_FILES = "_loaded_files"
 
 # Schema of the typed trip table.
 TYPED_SCHEMA = T.StructType(
@@ -110,6 +113,7 @@ def incremental_trip_load(
         good, bad = validate(batch)
         write_batch(good, table_path, batch_id)
         write_batch(bad, quarantine_path, batch_id)
+        write_batch(batch.select("source_file").distinct(), f"{table_path}/{LOADED_FILES}", batch_id)
         batch.unpersist()
 
     query = (
@@ -125,5 +129,13 @@ def incremental_trip_load(
 
 
 def loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The typed trip table written by `incremental_trip_load`."""
-    return read_batches(spark, table_path, TYPED_SCHEMA).select(*TRIP_COLUMNS)
+    """The typed trip table written by `incremental_trip_load` (empty before the first load)."""
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], TYPED_SCHEMA)
+    rows = spark.read.schema(TYPED_SCHEMA).option("recursiveFileLookup", "true")
+    return rows.option("pathGlobFilter", "*.parquet").parquet(f"{table_path}/{BATCH_COL}=*").select(*TRIP_COLUMNS)
+
+
+def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The source files loaded so far, with the batch that loaded them."""
+    return spark.read.parquet(f"{table_path}/{LOADED_FILES}")

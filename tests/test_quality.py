@@ -127,7 +127,9 @@ def test_incremental_load_laws(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     args = [os.path.join(scratch_dir, n) for n in ("table", "quarantine", "checkpoint")]
 
-    write_csv(first.repartition(3, "source_file"), landing)
+    os.makedirs(landing)
+    assert loading.incremental_trip_load(spark, landing, *args).count() == 0
+    write_csv(first.repartition(3, "source_file"), landing, mode="append")
     one = loading.incremental_trip_load(spark, landing, *args)
     assert one.count() == loading.validate(first)[0].count()
     # A batch that stopped after writing part of its output, before it completed,
@@ -142,3 +144,6 @@ def test_incremental_load_laws(spark, scratch_dir):
     assert_same_rows(again.toPandas(), expected)
     bad = spark.read.option("recursiveFileLookup", "true").parquet(args[1])
     assert full.count() + bad.count() == trips.count()
+    recorded = loading.loaded_files(spark, args[0])
+    assert sorted(r.source_file for r in recorded.collect()) == files
+    assert recorded.select("batch_id").distinct().count() == 2
