@@ -71,3 +71,9 @@ def stream_earning_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.feed_duplicates(spark, feed(spark, data_dir), feed_store(spark, data_dir))
+
+
+def stream_zone_rank_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.zone_rank_snapshots(
+        spark, feed(spark, data_dir), zone_lookup(spark, data_dir), feed_store(spark, data_dir)
+    )

@@ -81,21 +81,33 @@ def matched_edges(graph: Graph, group_cols: Sequence[str] = (), small: bool | No
     return e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select(*group_cols, "src", "dst")
 
 
-def edge_pairs(graph: Graph, group_cols: Sequence[str] = (), small: bool | None = None) -> DataFrame:
-    """Distinct (src, dst) among matched edges, with `trips`, the parallel edge count."""
-    return matched_edges(graph, group_cols, small).groupBy(*group_cols, "src", "dst").agg(
-        count_rows().alias("trips")
-    )
+def edge_pairs(
+    graph: Graph, group_cols: Sequence[str] = (), small: bool | None = None, weight: str | None = None
+) -> DataFrame:
+    """Distinct (src, dst) among matched edges, with `trips`, the parallel edge count.
+
+    With `weight`, each edge row stands for that many edges (edges already
+    counted per pair), and `trips` sums it.
+    """
+    small = graph.small_vertices() if small is None else small
+    ids = _vertex_ids(graph, small)
+    e = graph.edges.select(*group_cols, "src", "dst", *([weight] if weight else []))
+    e = e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
+    e = e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    total = F.sum(weight).cast("bigint") if weight else count_rows()
+    return e.groupBy(*group_cols, "src", "dst").agg(total.alias("trips"))
 
 
-def weighted_edges(graph: Graph, group_cols: Sequence[str] = (), small: bool | None = None) -> DataFrame:
+def weighted_edges(
+    graph: Graph, group_cols: Sequence[str] = (), small: bool | None = None, weight: str | None = None
+) -> DataFrame:
     """One edge per distinct (src, dst) among matched edges.
 
     `trips` counts the parallel edges; `out_share` is `trips` over all matched
     edges leaving `src`. The heavy step is one partially aggregated count; the
     share is a window over the few resulting pairs.
     """
-    pairs = edge_pairs(graph, group_cols, small)
+    pairs = edge_pairs(graph, group_cols, small, weight)
     out_total = F.sum("trips").over(Window.partitionBy(*group_cols, "src"))
     return pairs.withColumn("out_share", F.col("trips") / out_total)
 
@@ -293,13 +305,15 @@ def pagerank_per_group(
     tol: float = 0.01,
     max_rounds: int = 1000,
     small: bool | None = None,
+    weight: str | None = None,
+    max_groups: int = MAX_RANKED_GROUPS,
 ) -> DataFrame:
     """PageRank of each group's own edges (edges with a non-NULL `column`), over all vertices.
 
     All groups are ranked in the same rounds. Returns `column`, `id`, `pagerank`;
     within each group the ranks sum to the vertex count.
     """
-    values = group_values(graph.edges, column)
+    values = group_values(graph.edges, column, max_groups)
     if not values:
         return graph.vertices.select(
             F.lit(None).cast("string").alias(column), "id", F.lit(None).cast("double").alias("pagerank")
@@ -313,7 +327,7 @@ def pagerank_per_group(
     small_state = small and fits_broadcast(vertex_keys)
     ranks, _ = pagerank_rounds(
         vertex_keys,
-        weighted_edges(grouped, [column], small=small),
+        weighted_edges(grouped, [column], small=small, weight=weight),
         reset_probability,
         tol,
         group_cols=[column],

@@ -23,6 +23,8 @@ from ridelens.operators.lookup import fits_broadcast, lookup
 from ridelens.operators.measures import category_counts, count_rows
 from ridelens.operators.ranking import top_k
 from ridelens.sources.tables import ZONE_ATTRS
+from ridelens.sources.batches import write_batch
+from ridelens.sources.storage import path_exists
 from ridelens.streaming.feed import (
     FEED_FIELDS,
     FeedStore,
@@ -32,6 +34,7 @@ from ridelens.streaming.feed import (
     run_changelog,
     run_first_delivery,
     run_split,
+    run_to_end,
     trip_table,
     trips_stream,
 )
@@ -251,3 +254,51 @@ def feed_duplicates(spark: SparkSession, feed: DataFrame, store: FeedStore) -> D
     """Events delivered more than once: how many copies and how far apart."""
     run_first_delivery(feed, store)
     return duplicate_report(spark, store)
+
+
+def zone_rank_snapshots(
+    spark: SparkSession,
+    feed: DataFrame,
+    zones: DataFrame,
+    store: FeedStore,
+    max_delay_seconds: int = MAX_DELAY_SECONDS,
+    reset_probability: float = 0.17,
+    tol: float = 0.01,
+) -> DataFrame:
+    """Zone PageRank over the trips of each closed UTC event day, as days close.
+
+    On-time events are counted per day and zone pair with a watermark of the
+    lateness bound, in append mode, so each day's edge counts are emitted once,
+    complete, when the day can no longer change. Each micro-batch then ranks
+    all zones for the days it closed (all those days in the same PageRank
+    rounds) and writes one row per (day, zone). Days still open are not shown.
+    """
+    from ridelens.plans import graph as g
+
+    run_first_delivery(feed, store)
+    counts = (
+        trips_stream(spark, store)
+        .where(on_time(max_delay_seconds))
+        .withWatermark("event_time", f"{max_delay_seconds} seconds")
+        .groupBy(
+            F.window("event_time", "1 day").alias("window"),
+            F.col("pickup_location").alias("src"),
+            F.col("dropoff_location").alias("dst"),
+        )
+        .agg(count_rows().alias("trips"))
+    )
+    vertices = g.zone_vertices(zones)
+    folder = store.output("zone_rank_snapshots")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        day_edges = batch.select(utc_date("window.start").alias("day"), "src", "dst", "trips").persist()
+        graph = g.Graph(vertices, day_edges)
+        ranks = g.pagerank_per_group(
+            graph, "day", reset_probability, tol, weight="trips", max_groups=100_000
+        )
+        write_batch(ranks.select("day", "id", "pagerank"), folder, batch_id)
+        day_edges.unpersist()
+
+    run_to_end(counts.writeStream.outputMode("append").foreachBatch(write), store.checkpoint("zone_rank_snapshots"))
+    schema = "day date, id string, pagerank double"
+    return read_batches(spark, folder, schema) if path_exists(spark, folder) else spark.createDataFrame([], schema)

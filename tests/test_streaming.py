@@ -130,3 +130,34 @@ def test_declared_schema_is_used(spark, scratch_dir):
     os.makedirs(src)
     stream = read_feed(spark, src)
     assert stream.isStreaming and stream.schema == FEED_SCHEMA
+
+
+def test_zone_rank_snapshots_equal_batch_ranks_of_closed_days(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from ridelens.plans import graph as g
+    from ridelens.streaming.jobs import on_time, utc_date
+
+    folder = data_dir("sf0.001")
+    got = stream_jobs.stream_zone_rank_snapshot(spark, folder).cache()
+
+    feed = spark.read.parquet(os.path.join(folder, "trip_feed.parquet"))
+    first = feed.withColumn(
+        "__n", F.row_number().over(Window.partitionBy("event_id").orderBy("received_at"))
+    ).where(F.col("__n") == 1)
+    kept = first.where(on_time()).withColumn("day", utc_date("event_time"))
+    watermark = kept.agg(F.max("event_time")).first()[0] - datetime.timedelta(hours=6)
+    # A day is closed once the watermark has passed its end.
+    closed = kept.where(F.col("day") < F.lit(watermark.date()))
+    days = sorted(r.day for r in closed.select("day").distinct().collect())
+    assert sorted(r.day for r in got.select("day").distinct().collect()) == days
+
+    edges = closed.select("day", F.col("pickup_location").alias("src"), F.col("dropoff_location").alias("dst"))
+    want = g.pagerank_per_group(g.Graph(g.zone_vertices(_zones(spark)), edges), "day", max_groups=100_000)
+    mine = {(r.day, r.id): r.pagerank for r in got.collect()}
+    theirs = {(r.day, r.id): r.pagerank for r in want.collect()}
+    assert mine.keys() == theirs.keys()
+    for k in theirs:
+        assert mine[k] == pytest.approx(theirs[k], rel=1e-9)
+    got.unpersist()
