@@ -72,13 +72,16 @@ def _vertex_ids(graph: Graph, small: bool) -> DataFrame:
     return _maybe_broadcast(graph.vertices.select("id").distinct(), small)
 
 
-def matched_edges(graph: Graph, group_cols: Sequence[str] = (), small: bool | None = None) -> DataFrame:
-    """Edges whose both ends equal a vertex id (NULL never matches)."""
+def matched_edges(
+    graph: Graph, group_cols: Sequence[str] = (), small: bool | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """Edges whose both ends equal a vertex id (NULL never matches), with `group_cols` and `extra` columns."""
     small = graph.small_vertices() if small is None else small
     ids = _vertex_ids(graph, small)
-    e = graph.edges.select(*group_cols, "src", "dst")
+    cols = [*group_cols, "src", "dst", *extra]
+    e = graph.edges.select(*cols)
     e = e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-    return e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select(*group_cols, "src", "dst")
+    return e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select(*cols)
 
 
 def edge_pairs(
@@ -89,11 +92,7 @@ def edge_pairs(
     With `weight`, each edge row stands for that many edges (edges already
     counted per pair), and `trips` sums it.
     """
-    small = graph.small_vertices() if small is None else small
-    ids = _vertex_ids(graph, small)
-    e = graph.edges.select(*group_cols, "src", "dst", *([weight] if weight else []))
-    e = e.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
-    e = e.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+    e = matched_edges(graph, group_cols, small, [weight] if weight else [])
     total = F.sum(weight).cast("bigint") if weight else count_rows()
     return e.groupBy(*group_cols, "src", "dst").agg(total.alias("trips"))
 
