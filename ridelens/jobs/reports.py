@@ -161,3 +161,11 @@ def service_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_wait_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.route_wait_outliers(enriched(spark, data_dir))
+
+
+def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.zone_flow_balance(enriched(spark, data_dir))
+
+
+def operator_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.operator_share_by_zone(enriched(spark, data_dir))

@@ -424,3 +424,48 @@ def route_wait_outliers(e: DataFrame, z: float = 3.0, min_trips: int = 5) -> Dat
     )
     return scored.where(F.col("z_score") > F.lit(z)).orderBy(F.col("z_score").desc(), "Pickup_Borough",
                                                               "Dropoff_Borough", "date")
+
+
+def zone_flow_balance(e: DataFrame) -> DataFrame:
+    """Per zone and month: trips starting there, trips ending there, and the net inflow.
+
+    Each trip contributes its two ends in one pass (exploded as pickup and
+    dropoff), so one partially aggregated count gives both directions.
+    A positive `net_inflow` marks zones where drivers end up more often than
+    they start.
+    """
+    ends = e.select(
+        "month",
+        F.explode(
+            F.array(
+                F.struct(F.col("pickup_location").alias("location_id"), F.col("Pickup_Zone").alias("zone_name"),
+                         F.col("Pickup_Borough").alias("borough"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+                F.struct(F.col("dropoff_location").alias("location_id"), F.col("Dropoff_Zone").alias("zone_name"),
+                         F.col("Dropoff_Borough").alias("borough"), F.lit(0).alias("out"), F.lit(1).alias("in")),
+            )
+        ).alias("end"),
+    ).select("month", "end.*")
+    return (
+        ends.groupBy("location_id", "zone_name", "borough", "month")
+        .agg(F.sum("out").cast("bigint").alias("trips_out"), F.sum("in").cast("bigint").alias("trips_in"))
+        .withColumn("net_inflow", F.col("trips_in") - F.col("trips_out"))
+    )
+
+
+def operator_share_by_zone(e: DataFrame) -> DataFrame:
+    """Each business's share of a pickup zone's trips per month, and the change from the zone's previous month.
+
+    Business compares exactly as text (NULL a group). `share_change` is
+    NULL in the first month a business appears at a zone. The shares and
+    their changes are windows over the per-(zone, month, business) counts,
+    never over the trips.
+    """
+    counts = e.groupBy("pickup_location", "month", "business").agg(count_rows().alias("trip_count"))
+    zone_month = Window.partitionBy("pickup_location", "month")
+    shares = counts.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(zone_month))
+    history = Window.partitionBy("pickup_location", "business").orderBy(F.col("month").asc_nulls_last())
+    previous = F.lag("share").over(history)
+    return shares.select(
+        F.col("pickup_location").alias("location_id"), "month", "business", "trip_count", "share",
+        previous.alias("previous_share"), (F.col("share") - previous).alias("share_change"),
+    )

@@ -58,6 +58,8 @@ REPORTS = [
     "loss_trips_by_route",
     "same_zone_trips",
     "service_zone_flows",
+    "zone_flow_balance",
+    "operator_share_by_zone",
 ]
 
 
