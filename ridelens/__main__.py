@@ -1,7 +1,8 @@
 """Run one job from the command line.
 
-    spark-submit --py-files ridelens.zip -m ridelens top_pickup_boroughs s3a://bucket/trips/ \\
+    spark-submit --py-files ridelens.zip ridelens/__main__.py top_pickup_boroughs s3a://bucket/trips/ \\
         --output s3a://bucket/reports/top_pickup_boroughs
+    python -m ridelens top_pickup_boroughs /data/trips
 
 The session comes from the launcher's configuration (master, memory,
 `spark.checkpoint.dir` and so on). The job's result is written as Parquet to
