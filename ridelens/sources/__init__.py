@@ -1 +1 @@
-"""sources."""
+"""Table readers, the CSV source and sink, validated and incremental loading, shared working folders."""
