@@ -38,14 +38,15 @@ def report_counts_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone lookup as CSV with a header to a new folder and read it back as text."""
     folder = new_run_folder(spark, "zone_csv")
-    return csv_roundtrip(spark, zone_lookup(spark, data_dir), f"{folder}/zones")
+    # The zone file is small; reading it whole keeps any line break inside a name.
+    return csv_roundtrip(spark, zone_lookup(spark, data_dir), f"{folder}/zones", multi_line=True)
 
 
 def csv_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly trip counts as one CSV file, read them back with `count` as a whole number."""
     folder = new_run_folder(spark, "monthly_counts_csv")
     back = csv_roundtrip(spark, reports.monthly_trip_counts(enriched(spark, data_dir)), f"{folder}/trip_counts",
-                         single_file=True)
+                         single_file=True, multi_line=True)
     return back.select("business", back["count"].cast("bigint").alias("count"))
 
 

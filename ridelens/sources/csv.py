@@ -94,7 +94,12 @@ def write_csv(
     )
 
 
-def csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write `df` to a new CSV folder and read it back (all text)."""
+def csv_roundtrip(
+    spark: SparkSession, df: DataFrame, path: str, single_file: bool = False, multi_line: bool = False
+) -> DataFrame:
+    """Write `df` to a new CSV folder and read it back (all text).
+
+    `multi_line` reads back values that contain line breaks (each file in one task).
+    """
     write_csv(df, path, mode="errorifexists", single_file=single_file)
-    return read_csv_text(spark, path)
+    return read_csv_text(spark, path, multi_line=multi_line)

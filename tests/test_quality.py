@@ -82,6 +82,16 @@ def test_csv_keeps_text_exactly(spark, scratch_dir):
     write_csv(df, path, mode="overwrite")
 
 
+def test_csv_multi_line_values_round_trip(spark, scratch_dir):
+    from ridelens.sources.csv import csv_roundtrip
+
+    # Made-up zone names, one with a line break inside.
+    rows = [("1", "North\nQuay"), ("2", "Plain")]
+    df = spark.createDataFrame(rows, "id string, name string")
+    back = csv_roundtrip(spark, df, os.path.join(scratch_dir, "z"), single_file=True, multi_line=True)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
 def test_exports_write_one_file_each(spark, scratch_dir):
     e = enrich_trips(golden.trips(spark), golden.zones(spark))
     out = exports.monthly_report_exports(e, scratch_dir)
