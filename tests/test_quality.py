@@ -157,3 +157,19 @@ def test_incremental_load_laws(spark, scratch_dir):
     recorded = loading.loaded_files(spark, args[0])
     assert sorted(r.source_file for r in recorded.collect()) == files
     assert recorded.select("batch_id").distinct().count() == 2
+
+
+def test_batch_job_writes_every_report_and_export(spark, scratch_dir):
+    folder = data_dir("sf0.001")
+    trips, zones = trip_records(spark, folder), zone_lookup(spark, folder)
+    summary = {r.report: (r.rows, r.path) for r in exports.trip_report_batch(spark, trips, zones, scratch_dir).collect()}
+    assert set(summary) == {name for name, _ in exports.BATCH_REPORTS}
+    e = enrich_trips(trips, zones)
+    for name, report in exports.BATCH_REPORTS:
+        rows, path = summary[name]
+        assert rows == report(e).count() and os.path.isdir(path)
+    for export in ("trip_counts", "profits", "driver_pay"):
+        files = [f for f in os.listdir(os.path.join(scratch_dir, "exports", export)) if f.endswith(".csv")]
+        assert len(files) == 1
+    with pytest.raises(Exception):
+        exports.trip_report_batch(spark, trips, zones, scratch_dir)
