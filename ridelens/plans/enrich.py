@@ -17,9 +17,6 @@ from ridelens.sources.tables import ZONE_ATTRS
 
 MEASURES = ("trip_length", "request_to_pickup", "driver_total_pay", "rideshare_profit")
 
-PICKUP_ATTRS = tuple(f"Pickup_{a}" for a in ZONE_ATTRS)
-DROPOFF_ATTRS = tuple(f"Dropoff_{a}" for a in ZONE_ATTRS)
-
 
 def type_trip_fields(
     trips: DataFrame, measures=MEASURES, measure_type: str = MONEY_TYPE, tz: str = "UTC"

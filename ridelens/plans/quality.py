@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import date_failed, epoch_text_to_date, unparseable
-from ridelens.operators.lookup import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from ridelens.operators.measures import count_rows, count_where
+from ridelens.operators.lookup import DEFAULT_BROADCAST_ROWS, fits_broadcast, unmatched
 
 # Fields checked for readable numbers, in the order failures are listed.
 CHECKED_FIELDS = (
@@ -83,7 +82,6 @@ def unknown_location_keys(
     Both ends are counted in one pass: every trip contributes its two keys,
     tagged by end, and one aggregation counts them.
     """
-    keys = _zone_keys(zones, max_broadcast_rows)
     ends = trips.select(
         F.explode(
             F.array(
@@ -92,7 +90,7 @@ def unknown_location_keys(
             )
         ).alias("e")
     ).select("e.*")
-    unknown = ends.join(keys, F.col("key") == F.col("__zone"), "left_anti")
+    unknown = unmatched(ends, zones, "key", "LocationID", max_broadcast_rows=max_broadcast_rows)
     return (
         unknown.groupBy(F.col("key").alias("location_key"))
         .agg(F.sum("pu").cast("bigint").alias("pickup_trips"), F.sum("do").cast("bigint").alias("dropoff_trips"))
@@ -124,21 +122,3 @@ def late_trip_rows(trips: DataFrame, max_days: int = 7) -> DataFrame:
     return out.where(
         F.col("trip_date").isNotNull() & (F.col("__delay") > F.lit(max_days * MICROS_PER_DAY))
     ).drop("__delay")
-
-
-def row_accounting(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row: raw trips, trips kept by both lookups and trips lost, from one pass."""
-    keys = _zone_keys(zones, DEFAULT_BROADCAST_ROWS)
-    flagged = (
-        trips.select("pickup_location", "dropoff_location")
-        .join(keys.select(F.col("__zone").alias("__pu"), F.lit(True).alias("__pu_ok")),
-              F.col("pickup_location") == F.col("__pu"), "left")
-        .join(keys.select(F.col("__zone").alias("__do"), F.lit(True).alias("__do_ok")),
-              F.col("dropoff_location") == F.col("__do"), "left")
-    )
-    kept = F.col("__pu_ok").isNotNull() & F.col("__do_ok").isNotNull()
-    return flagged.agg(
-        count_rows().alias("raw_total"),
-        count_where(kept).alias("kept_total"),
-        count_where(~kept).alias("orphan_total"),
-    )

@@ -161,3 +161,15 @@ def test_zone_rank_snapshots_equal_batch_ranks_of_closed_days(spark):
     for k in theirs:
         assert mine[k] == pytest.approx(theirs[k], rel=1e-9)
     got.unpersist()
+
+
+def test_enriched_and_unmatched_outputs_cover_every_event(spark):
+    from ridelens.streaming.jobs import unmatched_feed
+
+    folder = data_dir("odd")
+    enriched = stream_jobs.stream_enrich_feed(spark, folder)
+    side = unmatched_feed(spark, stream_jobs.feed_store(spark, folder))
+    events = spark.read.parquet(os.path.join(folder, "trip_feed.parquet")).select("event_id").distinct().count()
+    assert enriched.count() + side.count() == events
+    assert enriched.join(side, "event_id", "inner").count() == 0
+    assert side.where("pickup_location IS NULL OR dropoff_location IS NULL").count() > 0
