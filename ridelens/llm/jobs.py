@@ -11,10 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.llm.byte_repeats import remove_repeated_bytes
+from ridelens.llm.near_duplicates import near_duplicate_groups
+from ridelens.llm.page_text import extract_main_text
 from ridelens.llm.pair_encoding import encoding_digests
 from ridelens.llm.quality_rules import judge_documents
+from ridelens.llm.source_mix import mix_sources
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.toxicity import learn_grammar, score_toxicity
+from ridelens.llm.vector_search import top_inner_products
+from ridelens.llm.word_repeats import remove_repeated_passages
 
 TOXIC_SCORE = 0.7
 MAX_TOKENS = 512
@@ -57,3 +63,38 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and byte-level tokens of each document, and whether it exceeds the context length."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), MAX_TOKENS).drop("text")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of each document in an order that lifts small sources: block of its source and slot."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
+    return mix_sources(docs)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    vectors = table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors.filter(F.col("vec_id") % 20 == 0), vectors)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of each document."""
+    return near_duplicate_groups(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that belong to passages found elsewhere, and a digest of the others."""
+    docs = remove_repeated_passages(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that belong to strings found elsewhere, and a digest of the others."""
+    docs = remove_repeated_bytes(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -59,7 +59,7 @@ class PairEncoder:
         self.names = {i: t for t, i in model["vocab"].items()}
         self._special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self.names.update({i: t for t, i in self._special.items()})
-        self.digits = {i: str(i) for i in self.names}
+        self._digits = {i: str(i) for i in self.names}
         inner = lambda token: token[: -len(mark)] + _END if token.endswith(mark) else token
         self._ids = {inner(t): i for t, i in model["vocab"].items()}
         #: Rank of the merge that joins two tokens; the parts and the birth rank of each merged token.
@@ -142,6 +142,10 @@ class PairEncoder:
                 ids.extend(map(self._ids.__getitem__, self.encode_word(written)))
         return ids
 
+    def write(self, ids: Iterable[int]) -> str:
+        """The ids in decimal, joined by spaces."""
+        return " ".join(map(self._digits.__getitem__, ids))
+
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens' names joined by spaces, as the library decodes without a decoder."""
         return " ".join(map(self.names.__getitem__, ids))
@@ -158,27 +162,25 @@ def _encoder(definition_name: str) -> tuple[PairEncoder, ChunkMemory]:
     return encoder, ChunkMemory(compute, REMEMBERED_CHUNKS)
 
 
-def _encode_texts(definition_name: str, texts: pa.Array) -> Iterator[tuple[int, str, str]]:
-    """Number of tokens, ids as decimal text, and decoded text of each text."""
-    encoder, memory = _encoder(definition_name)
+def _ids_of(definition_name: str, texts: pa.Array) -> Iterator[list[int]]:
+    memory = _encoder(definition_name)[1]
     for text in texts:
-        ids = list(chain.from_iterable(memory.of(chunks_of(text.as_py() or ""))))
-        yield len(ids), " ".join(map(encoder.digits.__getitem__, ids)), encoder.decode(ids)
+        yield list(chain.from_iterable(memory.of(chunks_of(text.as_py() or ""))))
 
 
 def encode_documents(docs: DataFrame, definition_path: str, text: str = "text") -> DataFrame:
-    """`docs` with `token_ids` (ids as decimal text, joined by spaces) and `decoded` text.
+    """`docs` with `token_ids` and the text they decode to, `decoded`.
 
     A null or empty text has no ids and decodes to an empty text. Columns of those
     names that `docs` already has are replaced.
     """
     name = share_file(docs.sparkSession, definition_path)
 
-    @F.arrow_udf("struct<token_ids:string,decoded:string>")
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        rows = list(_encode_texts(name, texts))
-        ids, decoded = [r[1] for r in rows], [r[2] for r in rows]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.string()), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+        ids = list(_ids_of(name, texts))
+        decoded = map(_encoder(name)[0].decode, ids)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
 
     out = docs.withColumn("__encoded", encoded(F.col(text)))
     return out.withColumns({c: F.col("__encoded")[c] for c in ("token_ids", "decoded")}).drop("__encoded")
@@ -194,7 +196,8 @@ def encoding_digests(docs: DataFrame, definition_path: str, text: str = "text")
     @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def digests(texts: pa.Array) -> pa.Array:
         digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
-        rows = [(count, digest(ids), digest(decoded)) for count, ids, decoded in _encode_texts(name, texts)]
+        encoder = _encoder(name)[0]
+        rows = [(len(ids), digest(encoder.write(ids)), digest(encoder.decode(ids))) for ids in _ids_of(name, texts)]
         counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],

@@ -98,13 +98,13 @@ def word_hashes(data: np.ndarray, *, lower: bool = False) -> tuple[np.ndarray, n
 
 
 def sliding_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Positions that hold the smallest hash, leftmost on ties, of any `window` positions in a row.
+    """For each run of `window` positions, the one that holds the smallest hash, leftmost on ties.
 
-    The choice depends only on what a window holds, so two equal stretches of text
+    The choice depends only on what a run holds, so two equal stretches of text
     get the same anchors at the same places.
     """
     size = len(hashes)
-    if size < window or size == 0:
+    if size < window:
         return np.zeros(0, np.int64)
     bits = np.uint64(max(1, int(size).bit_length()))
     low = (hashes >> bits) << bits | np.arange(size, dtype=np.uint64)
@@ -115,8 +115,7 @@ def sliding_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     if span < window:
         shift = window - span
         low = np.minimum(low[: len(low) - shift], low[shift:])
-    chosen = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    return chosen[np.flatnonzero(np.concatenate(([True], chosen[1:] != chosen[:-1])))]
+    return (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
 def blocks_of_texts(texts: Sequence[str | None], max_chars: int = 2_000_000) -> Iterator[slice]:
