@@ -9,11 +9,11 @@ Comparing all windows would move the corpus many times over, so windows are hand
    all runs of a repeated anchor hold the same text, all their windows are repeated.
 3. Only the remaining runs, mostly at the edges of repeated passages, are compared as
    texts. A matcher gets the runs of one anchor and says which windows occur again. An
-   anchor with more runs than a matcher should hold has its windows counted by hash
-   instead, which needs no group in one place.
+   anchor with more runs than a matcher should hold has its windows compared by hash
+   instead, of which each task sends a window once.
 
-Counts and minima are combined before each shuffle, so a passage in a large part of all
-documents is no burden.
+So counts, minima and single windows are combined before each shuffle, and a passage in a
+large part of all documents is no burden.
 """
 
 from __future__ import annotations
@@ -82,11 +82,6 @@ class Windows:
             yield owner, grams[anchors[first - at]], content, first - edges[owner], last - edges[owner]
 
 
-def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows to search: the id and a digest of the text tell them apart, so ids may repeat or be null."""
-    return docs.select(F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("id"), F.hash(text).alias("digest"), F.col(text).alias("text"))
-
-
 def _find_runs(windows: Windows):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,97 +101,108 @@ def _find_runs(windows: Windows):
     return find
 
 
+#: What a row of `_cut_runs` is: a run to be matched, a window to be compared by hash, or a known repeat.
+RUN, WINDOW, KNOWN = range(3)
+_CUT = "id long, digest int, kind int, key long, first int, count int, anchor int, piece binary"
+_CUT_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
+_CUT_NAMES = ["id", "digest", "kind", "key", "first", "count", "anchor", "piece"]
+
+
+def _batch(rows: list[tuple], types: list, names: list[str]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
 def _cut_runs(windows: Windows):
-    """From texts with their runs, the text of each run; equal runs of one document come once, marked."""
+    """From texts with their open runs, the text of each run, or the hashes of its windows."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Windows this task has sent, with the place of the first one until that is known to be repeated.
+        sent: dict[int, tuple | None] = {}
         for batch in batches:
             rows = []
-            for row_id, digest, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "digest", "text", "runs"))):
+            for row_id, digest, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "digest", "__text", "runs"))):
                 data, _ = join_texts([text])
                 prefix, starts, ends = windows.units(data)
-                first, last, key, many = (np.array([r[c] for r in runs]) for c in ("first", "last", "key", "many"))
-                grams = prefix.windows(windows.gram)
+                grams = prefix.windows(windows.gram).view(np.int64)
+                whole = prefix.windows(windows.length).view(np.int64)
                 raw = data.tobytes()
-                for a, b, k, m in zip(first.tolist(), last.tolist(), key.tolist(), many.tolist()):
-                    anchor = a + int(np.argmax(grams[a : b + windows.length].view(np.int64) == k))
-                    rows.append((row_id, digest, k, m, a, b - a + 1, anchor - a, raw[starts[a] : ends[b + windows.length - 1]]))
-            names = ["id", "digest", "key", "many", "first", "count", "anchor", "piece"]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                for run in runs:
+                    first, last, key = run["first"], run["last"], run["key"]
+                    if key is None:
+                        continue
+                    if not run["many"]:
+                        anchor = int(np.argmax(grams[first : last + windows.length] == key))
+                        piece = raw[starts[first] : ends[last + windows.length - 1]]
+                        rows.append((row_id, digest, RUN, key, first, last - first + 1, anchor, piece))
+                        continue
+                    for place, content in enumerate(whole[first : last + 1].tolist(), first):
+                        here = (row_id, digest, KNOWN, row_id, place, 1, 0, None)
+                        if content not in sent:
+                            sent[content] = here
+                            rows.append((row_id, digest, WINDOW, content, place, 1, 0, None))
+                        else:
+                            rows += [here, sent[content]] if sent[content] else [here]
+                            sent[content] = None
+            yield _batch(rows, _CUT_TYPES, _CUT_NAMES)
 
     return cut
 
 
 def _match_runs(matcher: Matcher):
-    """Applies the matcher to the runs of each anchor, from rows sorted by anchor."""
-
-    def matched(rows: list[tuple]) -> pa.RecordBatch:
-        found = [
-            (rows[i][0], rows[i][1], rows[i][3] + a, rows[i][3] + b)
-            for i, a, b in matcher([(r[6], r[5], r[4]) for r in rows])
-        ]
-        columns = zip(*found) if found else [[]] * 4
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*_ROW, "first", "last"])
+    """Repeated windows, from the rows of `_cut_runs` sorted by kind and key."""
+    types = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+
+    def matched(rows: list[tuple]) -> Iterator[tuple]:
+        kind = rows[0][2]
+        if kind == RUN and len(rows) > 1:
+            for i, first, last in matcher([(piece, anchor, count) for *_, count, anchor, piece in rows]):
+                yield rows[i][0], rows[i][1], rows[i][4] + first, rows[i][4] + last
+        elif kind == KNOWN or len(rows) > 1:
+            for row_id, digest, _, _, place, *_ in rows:
+                yield row_id, digest, place, place
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("id", "digest", "key", "first", "count", "anchor", "piece"))):
-                if held and held[0][2] != row[2]:
-                    if len(held) > 1:
-                        yield matched(held)
+            found: list[tuple] = []
+            for row in zip(*(batch.column(c).to_pylist() for c in _CUT_NAMES)):
+                if held and held[0][2:4] != row[2:4]:
+                    found += matched(held)
                     held = []
                 held.append(row)
-        if len(held) > 1:
-            yield matched(held)
+            yield _batch(found, types, [*_ROW, "first", "last"])
+        if held:
+            yield _batch(list(matched(held)), types, [*_ROW, "first", "last"])
 
     return match
 
 
-def _window_hashes(windows: Windows):
-    def hashes(pieces: pa.Array, firsts: pa.Array) -> pa.Array:
-        out = []
-        for piece, first in zip(pieces.to_pylist(), firsts.to_pylist()):
-            prefix, _, _ = windows.units(np.frombuffer(piece + b"\n" * windows.words, np.uint8))
-            out.append([{"hash": h, "place": first + i} for i, h in enumerate(prefix.windows(windows.length).view(np.int64).tolist())])
-        return pa.array(out, pa.list_(pa.struct([("hash", pa.int64()), ("place", pa.int32())])))
-
-    return F.arrow_udf(hashes, "array<struct<hash:long,place:int>>")
-
-
 def repeated_windows(docs: DataFrame, windows: Windows, matcher: Matcher, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with `repeats`: the windows that occur elsewhere in the corpus, as (first, last) in units.
 
     `repeats` is null where there are none. A repeated row makes all its windows repeated.
+    Ids may repeat or be null: an id and a digest of the text tell rows apart.
     """
-    texts = _texts(docs, key, text)
-    runs = texts.mapInArrow(_find_runs(windows), "id long, digest int, key long, content long, first int, last int")
+    docs = docs.drop("repeats")
+    rows = docs.select(
+        F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("id"), F.hash(text).alias("digest"), F.col(text).alias("__text"), F.struct(*[c for c in docs.columns if c != text]).alias("row")
+    )
+    runs = rows.select(*_ROW, "__text").mapInArrow(_find_runs(windows), "id long, digest int, key long, content long, first int, last int")
     anchors = runs.groupBy("key").agg(F.count("*").alias("runs"), F.min("content").alias("least"), F.max("content").alias("most"))
     anchors = anchors.filter("runs > 1").select("key", (F.col("least") != F.col("most")).alias("mixed"), (F.col("runs") > MOST_RUNS).alias("many"))
     found = runs.select(*_ROW, "key", "first", "last").join(anchors, "key")
-    run = F.struct("first", "last", "key", "many")
-    by_row = found.groupBy(*_ROW).agg(
-        F.collect_list(F.when(~F.col("mixed"), F.struct("first", "last"))).alias("sure"), F.collect_list(F.when(F.col("mixed"), run)).alias("runs")
-    )
-    open_runs = texts.join(by_row, _ROW).filter(F.size("runs") > 0).select(*_ROW, "text", "runs")
-    pieces = open_runs.mapInArrow(
-        _cut_runs(windows), "id long, digest int, key long, many boolean, first int, count int, anchor int, piece binary"
-    ).repartition("key", F.when(F.col("many"), F.xxhash64("id", "first")))
-    few = pieces.filter("NOT many").sortWithinPartitions("key").mapInArrow(_match_runs(matcher), "id long, digest int, first int, last int")
-    single = pieces.filter("many").select(*_ROW, F.explode(_window_hashes(windows)("piece", "first")).alias("w")).select(*_ROW, "w.*")
-    again = single.groupBy("hash").count().filter("count > 1").select("hash")
-    counted = single.join(again, "hash").select(*_ROW, F.col("place").alias("first"), F.col("place").alias("last"))
-    compared = few.union(counted).groupBy(*_ROW).agg(F.collect_list(F.struct("first", "last")).alias("compared"))
-    spans = by_row.select(*_ROW, "sure").join(compared, _ROW, "left")
-    spans = spans.select(
-        F.col("id").alias("__id"), F.col("digest").alias("__digest"), F.concat("sure", F.coalesce("compared", F.array())).alias("repeats")
-    )
-    rows = docs.drop("repeats").withColumns({"__a": F.coalesce(F.col(key).cast("long"), F.lit(0)), "__b": F.hash(text)})
-    joined = rows.join(spans, (F.col("__a") == F.col("__id")) & (F.col("__b") == F.col("__digest")), "left")
-    return joined.drop("__a", "__b", "__id", "__digest")
+    run = F.struct("first", "last", F.when(F.col("mixed"), F.col("key")).alias("key"), "many")
+    by_row = found.groupBy(*_ROW).agg(F.collect_list(run).alias("runs"))
+    # Both joins read the same columns of texts and runs, so that Spark finds and moves them once.
+    unsettled = rows.join(by_row, _ROW).filter(F.exists("runs", lambda r: r.key.isNotNull()))
+    pieces = unsettled.mapInArrow(_cut_runs(windows), _CUT).repartition("kind", "key").sortWithinPartitions("kind", "key")
+    compared = pieces.mapInArrow(_match_runs(matcher), "id long, digest int, first int, last int")
+    compared = compared.groupBy(*_ROW).agg(F.collect_list(F.struct("first", "last")).alias("compared"))
+    settled = F.transform(F.filter("runs", lambda r: r.key.isNull()), lambda r: F.struct(r["first"].alias("first"), r["last"].alias("last")))
+    spans = by_row.join(compared, _ROW, "left").select(*_ROW, F.concat(settled, F.coalesce("compared", F.array())).alias("repeats"))
+    joined = rows.join(spans, _ROW, "left")
+    return joined.select(*[F.col("__text").alias(text) if c == text else F.col("row")[c].alias(c) for c in docs.columns], "repeats")
 
 
 def covered(spans: Sequence[dict] | None, length: int, units: int) -> np.ndarray:
