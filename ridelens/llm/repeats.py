@@ -18,6 +18,7 @@ large part of all documents is no burden.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +34,7 @@ MOST_RUNS = 5_000
 #: Units hashed at once; longer documents are taken in overlapping parts.
 _PART = 1 << 20
 _ROW = ["id", "digest"]
+_MARKED = re.compile(b"\1+")
 
 #: A run as a matcher sees it: its text, where its anchor begins, and its number of windows.
 Run = tuple[bytes, int, int]
@@ -156,8 +158,12 @@ def _match_runs(matcher: Matcher):
     def matched(rows: list[tuple]) -> Iterator[tuple]:
         kind = rows[0][2]
         if kind == RUN and len(rows) > 1:
+            again = [bytearray(row[5]) for row in rows]
             for i, first, last in matcher([(piece, anchor, count) for *_, count, anchor, piece in rows]):
-                yield rows[i][0], rows[i][1], rows[i][4] + first, rows[i][4] + last
+                again[i][first : last + 1] = b"\1" * (last + 1 - first)
+            for row, marks in zip(rows, again):
+                for span in _MARKED.finditer(marks):
+                    yield row[0], row[1], row[4] + span.start(), row[4] + span.end() - 1
         elif kind == KNOWN or len(rows) > 1:
             for row_id, digest, _, _, place, *_ in rows:
                 yield row_id, digest, place, place
