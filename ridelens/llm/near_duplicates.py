@@ -32,8 +32,10 @@ from ridelens.sources.storage import work_root
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 50, 5
-#: Sketch agreement below which a pair cannot be similar enough: over four standard deviations less.
-LEAST_AGREEMENT = 0.62
+#: Bins of a sketch: those of the bands, and more that only serve to estimate a similarity.
+BINS = 400
+#: Sketch agreement below which a pair is taken as too different: over three standard deviations less.
+LEAST_AGREEMENT = 0.68
 #: Members of a bucket that are compared at once.
 BLOCK = 1024
 
@@ -69,10 +71,10 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             count = block.stop - block.start
             sizes = np.bincount(owners, minlength=count)
             filled = np.flatnonzero(sizes)
-            sketches = similarity_sketches(elements, np.searchsorted(filled, owners), len(filled), BANDS * BAND_ROWS)
+            sketches = similarity_sketches(elements, np.searchsorted(filled, owners), len(filled), BINS)
             bands = np.full(count, None, object)
             codes = np.full(count, None, object)
-            for row, keys, sketch in zip(filled, band_keys(sketches, BAND_ROWS).view(np.int64), sketches):
+            for row, keys, sketch in zip(filled, band_keys(sketches[:, : BANDS * BAND_ROWS], BAND_ROWS).view(np.int64), sketches):
                 bands[row], codes[row] = keys, (sketch & np.uint64(255)).astype(np.uint8).tobytes()
             sums = []
             for salt in (1, 2):
@@ -121,14 +123,14 @@ def _across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     def pairs(rows: list[tuple]) -> Iterator[tuple[int, int]]:
         band, _, low, high = rows[0][:4]
         blocks, ids, groups = (np.array([r[k] for r in rows]) for k in (4, 5, 6))
-        codes = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), BANDS * BAND_ROWS)
+        codes = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), BINS)
         for i in range(len(rows)) if low == high else np.flatnonzero(blocks == low):
             others = np.flatnonzero((groups != groups[i]) & ((ids > ids[i]) if low == high else (blocks == high)))
             if not len(others):
                 continue
             same = codes[others] == codes[i]
             likely = np.flatnonzero(same.mean(axis=1) >= LEAST_AGREEMENT)
-            shared = same[likely].reshape(len(likely), BANDS, BAND_ROWS).all(axis=2)
+            shared = same[likely, : BANDS * BAND_ROWS].reshape(len(likely), BANDS, BAND_ROWS).all(axis=2)
             for j in others[likely[shared.argmax(axis=1) == band]]:
                 yield int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))
 
