@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import connected_components
-from ridelens.llm.rolling import PrefixHash, blocks_of_texts, join_texts, mix, word_hashes
+from ridelens.llm.rolling import PrefixHash, blocks_of_texts, join_texts, mix, small_batches, word_hashes
 from ridelens.llm.similarity_sketch import band_keys, similarity_sketches
 from ridelens.operators.lookup import fits_broadcast
 from ridelens.sources.storage import work_root
@@ -64,7 +64,7 @@ def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         ids, texts = batch.column(0), batch.column(1).to_pylist()
         for block in blocks_of_texts(texts):
             elements, owners = shingle_sets(texts[block])

@@ -178,9 +178,13 @@ def encode_documents(docs: DataFrame, definition_path: str, text: str = "text")
 
     @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids = list(_ids_of(name, texts))
-        decoded = map(_encoder(name)[0].decode, ids)
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())], ["token_ids", "decoded"])
+        kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        parts = [pa.array([], kind)]
+        for begin in range(0, len(texts), 256):
+            ids = list(_ids_of(name, texts.slice(begin, 256)))
+            decoded = pa.array(map(_encoder(name)[0].decode, ids), pa.string())
+            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind)))
+        return pa.concat_arrays(parts)
 
     out = docs.withColumn("__encoded", encoded(F.col(text)))
     return out.withColumns({c: F.col("__encoded")[c] for c in ("token_ids", "decoded")}).drop("__encoded")

@@ -91,8 +91,10 @@ def measure(texts: Sequence[str | None]) -> dict[str, np.ndarray]:
 
 @F.arrow_udf(MEASURE_TYPE)
 def _measures(texts: pa.Array) -> pa.Array:
-    values = texts.to_pylist()
-    parts = [measure(values[block]) for block in blocks_of_texts(values)]
+    parts = []
+    for begin in range(0, len(texts), 256):
+        values = texts.slice(begin, 256).to_pylist()
+        parts += [measure(values[block]) for block in blocks_of_texts(values)]
     columns = [np.concatenate([p[m] for p in parts]) if parts else [] for m in MEASURES]
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(MEASURES))
 

@@ -27,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.rolling import PrefixHash, blocks_of_texts, byte_codes, join_texts, sliding_anchors, word_hashes
+from ridelens.llm.rolling import PrefixHash, blocks_of_texts, byte_codes, join_texts, sliding_anchors, small_batches, word_hashes
 
 #: Runs of one anchor that a matcher compares at once.
 MOST_RUNS = 5_000
 #: Units hashed at once; longer documents are taken in overlapping parts.
-_PART = 1 << 20
+_PART = 1 << 19
 _ROW = ["id", "digest"]
 _MARKED = re.compile(b"\1+")
 
@@ -86,7 +86,7 @@ class Windows:
 
 def _find_runs(windows: Windows):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, digests = (batch.column(c).to_numpy() for c in (0, 1))
             texts = batch.column(2).to_pylist()
             for block in blocks_of_texts(texts, _PART):
@@ -121,7 +121,7 @@ def _cut_runs(windows: Windows):
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Windows this task has sent, with the place of the first one until that is known to be repeated.
         sent: dict[int, tuple | None] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for row_id, digest, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "digest", "__text", "runs"))):
                 data, _ = join_texts([text])

@@ -7,10 +7,11 @@ equal windows get equal hashes in every block and on every executor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -118,6 +119,13 @@ def sliding_anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `rows`, so that a task holds few texts as Python objects."""
+    for batch in batches:
+        for begin in range(0, batch.num_rows, rows):
+            yield batch.slice(begin, rows)
+
+
 def blocks_of_texts(texts: Sequence[str | None], max_chars: int = 2_000_000) -> Iterator[slice]:
     """Slices of consecutive texts that hold about `max_chars` characters each; a longer text stands alone."""
     begin, held = 0, 0
