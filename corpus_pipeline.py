@@ -41,7 +41,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their token ids and the text these decode to."""
-    return encode_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    # The workers still hold memory of the stages before, so they remember fewer chunks here.
+    return encode_documents(docs, tokenizer_file("word_bpe_49k.json"), remembered=150_000)
 
 
 STAGES = [

@@ -152,26 +152,26 @@ class PairEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition_name: str) -> tuple[PairEncoder, ChunkMemory]:
+def _encoder(definition_name: str, remembered: int) -> tuple[PairEncoder, ChunkMemory]:
     with open(SparkFiles.get(definition_name), encoding="utf-8") as file:
         encoder = PairEncoder(json.load(file))
 
     def compute(chunks: Sequence[str]) -> Iterator[tuple[int, ...]]:
         return (tuple(encoder.encode(chunk)) for chunk in chunks)
 
-    return encoder, ChunkMemory(compute, REMEMBERED_CHUNKS)
+    return encoder, ChunkMemory(compute, remembered)
 
 
-def _ids_of(definition_name: str, texts: pa.Array) -> Iterator[list[int]]:
-    memory = _encoder(definition_name)[1]
+def _ids_of(memory: ChunkMemory, texts: pa.Array) -> Iterator[list[int]]:
     for text in texts:
         yield list(chain.from_iterable(memory.of(chunks_of(text.as_py() or ""))))
 
 
-def encode_documents(docs: DataFrame, definition_path: str, text: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, definition_path: str, text: str = "text", remembered: int = REMEMBERED_CHUNKS) -> DataFrame:
     """`docs` with `token_ids` and the text they decode to, `decoded`.
 
-    A null or empty text has no ids and decodes to an empty text. Columns of those
+    A null or empty text has no ids and decodes to an empty text. Each worker remembers
+    up to `remembered` chunks; fewer take less memory and more time. Columns of those
     names that `docs` already has are replaced.
     """
     name = share_file(docs.sparkSession, definition_path)
@@ -179,10 +179,11 @@ def encode_documents(docs: DataFrame, definition_path: str, text: str = "text")
     @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
     def encoded(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
+        encoder, memory = _encoder(name, remembered)
         parts = [pa.array([], kind)]
         for begin in range(0, len(texts), 256):
-            ids = list(_ids_of(name, texts.slice(begin, 256)))
-            decoded = pa.array(map(_encoder(name)[0].decode, ids), pa.string())
+            ids = list(_ids_of(memory, texts.slice(begin, 256)))
+            decoded = pa.array(map(encoder.decode, ids), pa.string())
             parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind)))
         return pa.concat_arrays(parts)
 
@@ -200,8 +201,8 @@ def encoding_digests(docs: DataFrame, definition_path: str, text: str = "text")
     @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
     def digests(texts: pa.Array) -> pa.Array:
         digest = lambda value: hashlib.sha256(value.encode()).hexdigest()
-        encoder = _encoder(name)[0]
-        rows = [(len(ids), digest(encoder.write(ids)), digest(encoder.decode(ids))) for ids in _ids_of(name, texts)]
+        encoder, memory = _encoder(name, REMEMBERED_CHUNKS)
+        rows = [(len(ids), digest(encoder.write(ids)), digest(encoder.decode(ids))) for ids in _ids_of(memory, texts)]
         counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
