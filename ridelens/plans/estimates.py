@@ -32,11 +32,15 @@ def approx_distinct_routes_per_month(e: DataFrame, rsd: float = DISTINCT_RSD) ->
     )
 
 
-def approx_distinct_dropoffs_per_pickup(e: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per pickup key: estimated distinct dropoff keys, and the exact trip count."""
-    return e.groupBy("pickup_location").agg(
-        F.approx_count_distinct("dropoff_location", rsd).alias("distinct_dropoffs"),
-        count_rows().alias("trip_count"),
+def approx_distinct_dropoffs_per_pickup(e: DataFrame) -> DataFrame:
+    """Per pickup key: its distinct dropoff keys and its trips.
+
+    Trips are first counted per zone pair. There are few pairs, so counting them is exact
+    and costs no more than a sketch, which would be off by one for small zones.
+    """
+    pairs = e.groupBy("pickup_location", "dropoff_location").agg(count_rows().alias("trips"))
+    return pairs.groupBy("pickup_location").agg(
+        F.count("dropoff_location").alias("distinct_dropoffs"), F.sum("trips").alias("trip_count")
     )
 
 

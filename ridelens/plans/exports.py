@@ -41,7 +41,7 @@ def monthly_report_exports(e: DataFrame, output_dir: str, mode: str = "errorifex
     for name, report, column in MONTHLY_EXPORTS:
         path = f"{output_dir.rstrip('/')}/{name}"
         write_csv(report(e), path, mode=mode, single_file=True)
-        back = read_csv_text(e.sparkSession, path)
+        back = read_csv_text(e.sparkSession, path, multi_line=True)
         parts.append(
             back.select(
                 F.lit(name).alias("export"), "business", F.col(column).cast("double").alias("value")

@@ -24,9 +24,6 @@ from ridelens.operators.measures import count_rows, count_where
 from ridelens.operators.pagerank import pagerank_rounds
 from ridelens.operators.ranking import top_k
 
-# Most distinct group values (such as businesses) ranked side by side.
-MAX_RANKED_GROUPS = 1000
-
 
 @dataclass(frozen=True)
 class Graph:
@@ -283,20 +280,6 @@ def pagerank(
     return graph.vertices.join(ranks, "id").select(*graph.vertices.columns, "pagerank")
 
 
-def group_values(edges: DataFrame, column: str, max_values: int = MAX_RANKED_GROUPS) -> list:
-    """Distinct non-NULL values of `column`, checked to be at most `max_values`.
-
-    Like a pivot without listed values, this brings only the distinct values
-    to the driver, and refuses when there are more than the bound.
-    """
-    rows = (
-        edges.where(F.col(column).isNotNull()).select(column).distinct().limit(max_values + 1).collect()
-    )
-    if len(rows) > max_values:
-        raise ValueError(f"more than {max_values} distinct values of {column}")
-    return sorted(r[0] for r in rows)
-
-
 def pagerank_per_group(
     graph: Graph,
     column: str,
@@ -305,24 +288,19 @@ def pagerank_per_group(
     max_rounds: int = 1000,
     small: bool | None = None,
     weight: str | None = None,
-    max_groups: int = MAX_RANKED_GROUPS,
 ) -> DataFrame:
     """PageRank of each group's own edges (edges with a non-NULL `column`), over all vertices.
 
     All groups are ranked in the same rounds. Returns `column`, `id`, `pagerank`;
     within each group the ranks sum to the vertex count.
     """
-    values = group_values(graph.edges, column, max_groups)
-    if not values:
-        return graph.vertices.select(
-            F.lit(None).cast("string").alias(column), "id", F.lit(None).cast("double").alias("pagerank")
-        ).limit(0)
-    vertex_keys = graph.vertices.select(
-        F.explode(F.array(*[F.lit(v) for v in values])).alias(column), "id"
-    )
-    grouped = Graph(graph.vertices, graph.edges.where(F.col(column).isNotNull()))
+    edges = graph.edges.where(F.col(column).isNotNull())
+    grouped = Graph(graph.vertices, edges)
     small = graph.small_vertices() if small is None else small
-    # The per-vertex tables hold one row per (group, vertex); the group count is bounded above.
+    # A group with trips ranks every vertex, so each distinct value meets the whole vertex table.
+    ids = graph.vertices.select("id")
+    vertex_keys = edges.select(column).distinct().crossJoin(F.broadcast(ids) if small else ids)
+    # The per-vertex tables hold one row per (group, vertex).
     small_state = small and fits_broadcast(vertex_keys)
     ranks, _ = pagerank_rounds(
         vertex_keys,
@@ -337,13 +315,13 @@ def pagerank_per_group(
 
 
 def rank_changes(ranks: DataFrame, period: str) -> DataFrame:
-    """Per vertex and period: its rank, its rank in the previous period, and the change.
+    """Per vertex and period: its rank, its rank in the period before, and the change.
 
-    `ranks` has `period`, `id` and `pagerank`. The first period of a vertex
-    has no previous rank and no change.
+    `ranks` has `period` (whole numbers), `id` and `pagerank`. Where the period
+    before was not ranked there is no previous rank and no change.
     """
     w = Window.partitionBy("id").orderBy(F.col(period).asc())
-    previous = F.lag("pagerank").over(w)
+    previous = F.when(F.lag(period).over(w) == F.col(period) - 1, F.lag("pagerank").over(w))
     return ranks.select(
         period, "id", "pagerank", previous.alias("previous_pagerank"),
         (F.col("pagerank") - previous).alias("rank_change"),

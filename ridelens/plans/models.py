@@ -40,7 +40,7 @@ def _pipeline(categorical: Sequence[str], numeric: Sequence[str], label: str, re
         inputCols=[f"{c}__vec" for c in categorical] + list(numeric), outputCol="features"
     )
     lr = LinearRegression(featuresCol="features", labelCol=label, regParam=reg, elasticNetParam=0.0,
-                          solver="normal")
+                          solver="auto")
     return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
@@ -63,20 +63,18 @@ def fit_and_score(
     seed: int = SPLIT_SEED,
     reg: float = 1e-3,
 ) -> DataFrame:
-    """Train on a random `1 - test_fraction` of `data`, predict the rest.
+    """Train on about `1 - test_fraction` of `data`, predict the rest.
 
-    Each row draws one seeded uniform number that puts it in the training or
-    the held-out part. The model input (a few columns) is persisted while the
-    model is fitted, since fitting reads it more than once, and so that both
-    parts come from the same draw. Returns the held-out rows with `label` and
-    `prediction`.
+    A seeded hash of all its columns puts a row in the training or the held-out
+    part, so repeated rows fall on the same side. Returns the held-out rows
+    with `label` and `prediction`.
     """
-    drawn = data.withColumn("__u", F.rand(seed)).persist()
-    train = drawn.where(F.col("__u") >= F.lit(test_fraction)).drop("__u")
-    test = drawn.where(F.col("__u") < F.lit(test_fraction)).drop("__u")
+    draw = F.pmod(F.xxhash64(F.lit(seed), *data.columns), F.lit(1_000_000))
+    held_out = draw < F.lit(int(test_fraction * 1_000_000))
+    train, test = data.where(~held_out), data.where(held_out)
     model = _pipeline(categorical, numeric, "label", reg).fit(train)
     scored = model.transform(test)
-    keep = [c for c in data.columns if c.startswith("trip_")]
+    keep = [c for c in data.columns if c not in {*categorical, *numeric, "label"}]
     return scored.select(*keep, *categorical, *numeric, "label", "prediction")
 
 

@@ -112,13 +112,17 @@ def late_trip_rows(trips: DataFrame, max_days: int = 7) -> DataFrame:
     date text gives no date are left out.
     """
     trip_date = epoch_text_to_date("date")
-    delay_micros = F.unix_micros("received_at") - F.unix_date(trip_date).cast("bigint") * F.lit(MICROS_PER_DAY)
+    # Whole days are subtracted: a far-off date text would overflow in microseconds.
+    received_day = F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_DAY)).cast("int")
+    into_day = F.pmod(F.unix_micros("received_at"), F.lit(MICROS_PER_DAY)) > 0
+    delay = received_day.cast("bigint") - F.unix_date(trip_date).cast("bigint")
     out = trips.select(
         *trips.columns,
         trip_date.alias("trip_date"),
-        F.floor(delay_micros / F.lit(MICROS_PER_DAY)).cast("int").alias("delay_days"),
-        delay_micros.alias("__delay"),
+        delay.cast("int").alias("delay_days"),
+        into_day.alias("__into_day"),
     )
     return out.where(
-        F.col("trip_date").isNotNull() & (F.col("__delay") > F.lit(max_days * MICROS_PER_DAY))
-    ).drop("__delay")
+        F.col("trip_date").isNotNull()
+        & ((F.col("delay_days") > max_days) | ((F.col("delay_days") == max_days) & F.col("__into_day")))
+    ).drop("__into_day")

@@ -453,10 +453,10 @@ def zone_flow_balance(e: DataFrame) -> DataFrame:
 
 
 def operator_share_by_zone(e: DataFrame) -> DataFrame:
-    """Each business's share of a pickup zone's trips per month, and the change from the zone's previous month.
+    """Each business's share of a pickup zone's trips per month, and the change from the month before.
 
     Business compares exactly as text (NULL a group). `share_change` is
-    NULL in the first month a business appears at a zone. The shares and
+    NULL unless the business also has trips at the zone in the month before. The shares and
     their changes are windows over the per-(zone, month, business) counts,
     never over the trips.
     """
@@ -464,7 +464,7 @@ def operator_share_by_zone(e: DataFrame) -> DataFrame:
     zone_month = Window.partitionBy("pickup_location", "month")
     shares = counts.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(zone_month))
     history = Window.partitionBy("pickup_location", "business").orderBy(F.col("month").asc_nulls_last())
-    previous = F.lag("share").over(history)
+    previous = F.when(F.lag("month").over(history) == F.col("month") - 1, F.lag("share").over(history))
     return shares.select(
         F.col("pickup_location").alias("location_id"), "month", "business", "trip_count", "share",
         previous.alias("previous_share"), (F.col("share") - previous).alias("share_change"),

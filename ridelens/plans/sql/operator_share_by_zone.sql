@@ -5,7 +5,7 @@ counts AS (
 shares AS (
   SELECT *, CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY pickup_location, month) AS share
   FROM counts)
-SELECT pickup_location AS location_id, month, business, trip_count, share,
-       lag(share) OVER (PARTITION BY pickup_location, business ORDER BY month ASC NULLS LAST) AS previous_share,
-       share - lag(share) OVER (PARTITION BY pickup_location, business ORDER BY month ASC NULLS LAST) AS share_change
-FROM shares
+SELECT s.pickup_location AS location_id, s.month, s.business, s.trip_count, s.share,
+       p.share AS previous_share, s.share - p.share AS share_change
+FROM shares s LEFT JOIN shares p
+  ON p.pickup_location = s.pickup_location AND p.month = s.month - 1 AND p.business IS NOT DISTINCT FROM s.business

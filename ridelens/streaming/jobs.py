@@ -293,7 +293,7 @@ def zone_rank_snapshots(
         day_edges = batch.select(utc_date("window.start").alias("day"), "src", "dst", "trips").persist()
         graph = g.Graph(vertices, day_edges)
         ranks = g.pagerank_per_group(
-            graph, "day", reset_probability, tol, weight="trips", max_groups=100_000
+            graph, "day", reset_probability, tol, weight="trips"
         )
         write_batch(ranks.select("day", "id", "pagerank"), folder, batch_id)
         day_edges.unpersist()

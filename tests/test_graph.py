@@ -181,3 +181,22 @@ def test_rank_by_month_equals_each_month_alone(spark):
     jan = {r.id: r.pagerank for r in got.where(F.col("month") == 1).collect()}
     for zone, (rank, prev, change) in feb.items():
         assert prev == jan[zone] and change == pytest.approx(rank - prev)
+
+
+def test_ranks_per_group_have_no_bound_on_groups(spark):
+    """1,500 made-up groups, one of which has only trips with unknown ends."""
+    vertices = spark.createDataFrame([("1",), ("2",), ("3",)], "id string")
+    edges = spark.range(1500).select(
+        F.concat(F.lit("g"), "id").alias("business"),
+        F.when(F.col("id") == 7, "x").otherwise("1").alias("src"),
+        F.when(F.col("id") == 7, "y").otherwise("2").alias("dst"),
+    )
+    ranks = g.pagerank_per_group(g.Graph(vertices, edges), "business")
+    assert ranks.count() == 4500
+    assert ranks.where("business = 'g7'").count() == 3
+
+
+def test_change_needs_the_period_before(spark):
+    ranks = spark.createDataFrame([(1, "a", 1.0), (2, "a", 1.5), (4, "a", 2.0)], "month int, id string, pagerank double")
+    got = {r.month: r.rank_change for r in g.rank_changes(ranks, "month").collect()}
+    assert got == {1: None, 2: 0.5, 4: None}

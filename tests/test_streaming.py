@@ -154,7 +154,7 @@ def test_zone_rank_snapshots_equal_batch_ranks_of_closed_days(spark):
     assert sorted(r.day for r in got.select("day").distinct().collect()) == days
 
     edges = closed.select("day", F.col("pickup_location").alias("src"), F.col("dropoff_location").alias("dst"))
-    want = g.pagerank_per_group(g.Graph(g.zone_vertices(_zones(spark)), edges), "day", max_groups=100_000)
+    want = g.pagerank_per_group(g.Graph(g.zone_vertices(_zones(spark)), edges), "day")
     mine = {(r.day, r.id): r.pagerank for r in got.collect()}
     theirs = {(r.day, r.id): r.pagerank for r in want.collect()}
     assert mine.keys() == theirs.keys()
