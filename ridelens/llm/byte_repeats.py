@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ridelens.llm.repeats import Run, Windows, covered, repeated_windows
 
 REPEAT_BYTES = 200
+WINDOWS = Windows(REPEAT_BYTES, 80, words=False)
 
 
 def common_prefix(a: bytes, b: bytes) -> int:
@@ -76,6 +77,16 @@ def repeated_in_runs(runs: Sequence[Run], length: int = REPEAT_BYTES) -> Iterato
             stack.append(([rank[run]], depth))
 
 
+def _cut(text: str | None, spans: list | None) -> tuple[int, int, int, bytes]:
+    """Bytes of a text, how many of them repeats cover, in how many stretches, and the others."""
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    if not spans:
+        return len(raw), 0, 0, raw
+    gone = covered(spans, REPEAT_BYTES, len(raw))
+    left = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+    return len(raw), len(raw) - len(left), int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1])), left
+
+
 def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with n_bytes, n_removed, n_spans and `kept`, the bytes outside repeats.
 
@@ -85,26 +96,16 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     inside a character. Null and empty texts have no bytes. Columns of those names that
     `docs` already has are replaced.
     """
-    windows = Windows(REPEAT_BYTES, 80, words=False)
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
 
     @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def kept(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-        rows = []
-        for t, spans in zip(texts, repeats):
-            raw = (t.as_py() or "").encode("utf-8", "surrogatepass")
-            if spans.as_py():
-                gone = covered(spans.as_py(), REPEAT_BYTES, len(raw))
-                left = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-                starts = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                rows.append((len(raw), len(raw) - len(left), starts, left))
-            else:
-                rows.append((len(raw), 0, 0, raw))
+        rows = [_cut(t.as_py(), spans.as_py()) for t, spans in zip(texts, repeats)]
         types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = zip(*rows) if rows else [[]] * 4
         return pa.StructArray.from_arrays([pa.array(c, x) for c, x in zip(columns, types)], names)
 
-    found = repeated_windows(docs, windows, repeated_in_runs, key, text).withColumn("__kept", kept(F.col(text), F.col("repeats")))
+    found = repeated_windows(docs, WINDOWS, repeated_in_runs, key, text).withColumn("__kept", kept(F.col(text), F.col("repeats")))
     return found.withColumns({c: F.col("__kept")[c] for c in names}).drop("__kept", "repeats")
 
 
@@ -112,8 +113,8 @@ def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """`docs` with repeats cut out of `text`, down to whole characters. Null texts become empty."""
 
     @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
+    def whole_characters(texts: pa.Array, repeats: pa.Array) -> pa.Array:
+        return pa.array((_cut(t.as_py(), spans.as_py())[3].decode("utf-8", "ignore") for t, spans in zip(texts, repeats)), pa.string())
 
-    found = remove_repeated_bytes(docs, key, text)
-    return found.withColumn(text, whole_characters("kept")).select(docs.columns)
+    found = repeated_windows(docs, WINDOWS, repeated_in_runs, key, text)
+    return found.withColumn(text, whole_characters(F.col(text), F.col("repeats"))).select(docs.columns)

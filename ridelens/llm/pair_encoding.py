@@ -14,6 +14,8 @@ and word-end marks, in the format of the `tokenizers` library.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import hashlib
 import json
 import unicodedata
@@ -151,10 +153,20 @@ class PairEncoder:
         return " ".join(map(self.names.__getitem__, ids))
 
 
+def _give_back_memory() -> None:
+    """Returns what earlier stages freed in this worker to the system, where its libraries can."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 @lru_cache(maxsize=2)
 def _encoder(definition_name: str, remembered: int) -> tuple[PairEncoder, ChunkMemory]:
     with open(SparkFiles.get(definition_name), encoding="utf-8") as file:
         encoder = PairEncoder(json.load(file))
+    _give_back_memory()
 
     def compute(chunks: Sequence[str]) -> Iterator[tuple[int, ...]]:
         return (tuple(encoder.encode(chunk)) for chunk in chunks)
