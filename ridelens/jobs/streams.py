@@ -1,9 +1,9 @@
 """Streaming jobs on a data folder whose `trip_feed.parquet` is the feed.
 
-The folder is read as a file stream (only the feed's file name is taken), and
-each job keeps its checkpoints and outputs under a folder of the session's
-shared working folder named after the data folder, so repeated calls resume
-instead of starting over.
+The feed may be one file or a folder to which part files are added. Each job
+keeps its checkpoints and outputs under a folder of the session's shared working
+folder named after the feed, so repeated calls resume instead of starting over. A
+single file that was replaced is a new feed.
 """
 
 from __future__ import annotations
@@ -12,21 +12,24 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.sources.storage import job_folder
-from ridelens.sources.tables import zone_lookup
+from ridelens.sources.storage import file_version, job_folder
+from ridelens.sources.tables import table_path, zone_lookup
 from ridelens.streaming import jobs
 from ridelens.streaming.feed import FeedStore, read_feed
 
-FEED_FILE = "trip_feed.parquet"
-
 
 def feed_store(spark: SparkSession, data_dir: str) -> FeedStore:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    version = file_version(spark, table_path(data_dir, "trip_feed"))
+    tag = hashlib.sha1(f"{data_dir.rstrip('/')} {version}".encode()).hexdigest()[:12]
     return FeedStore(job_folder(spark, "feed", tag))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_feed(spark, data_dir, file_glob=FEED_FILE)
+    path = table_path(data_dir, "trip_feed")
+    if file_version(spark, path) is None:
+        return read_feed(spark, path)
+    # A stream reads folders, so a single file is picked from its folder by name.
+    return read_feed(spark, data_dir, file_glob=path.rsplit("/", 1)[1])
 
 
 def stream_load_trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:

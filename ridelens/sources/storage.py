@@ -46,9 +46,33 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _located(spark: SparkSession, path: str):
+    """The file system that holds `path` (local, HDFS, object store), and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists, asked of the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when `path` exists."""
+    fs, hpath = _located(spark, path)
     return bool(fs.exists(hpath))
+
+
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """Length and modification time of a file, which tell a replaced file from the old one; None for a folder."""
+    fs, hpath = _located(spark, path)
+    status = fs.getFileStatus(hpath)
+    return None if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob `pattern` that hold a completed write."""
+    fs, hpath = _located(spark, f"{pattern}/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(hpath) or [])
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to `target`, which must not exist."""
+    fs, hpath = _located(spark, source)
+    if not fs.rename(hpath, _located(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")

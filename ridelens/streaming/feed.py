@@ -65,7 +65,7 @@ def latest_state(spark: SparkSession, changelog: str, keys: Sequence[str]) -> Da
     An aggregation (`max_by` on the batch id), so a key updated in many
     batches is reduced on the map side like any other.
     """
-    log = spark.read.parquet(changelog)
+    log = read_batches(spark, changelog, with_batch=True)
     values = [c for c in log.columns if c not in keys and c != BATCH_COL]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("__latest"))
     return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])

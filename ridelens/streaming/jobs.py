@@ -8,8 +8,9 @@ read its trip table as their stream.
 
 Lateness is judged per event: an event is late when it was received more than
 `max_delay_seconds` (6 hours) after it happened. Windowed queries leave late
-events out and close their windows with a watermark of the same bound, so
-their state stays bounded; running totals keep late events.
+events out and drop old state with a watermark of the same bound; running
+totals keep late events. The watermark follows the earlier of an event's own time
+and its arrival, so an event dated in the future closes nothing.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from ridelens.operators.measures import category_counts, count_rows
 from ridelens.operators.ranking import top_k
 from ridelens.plans import graph as g
 from ridelens.sources.batches import write_batch
-from ridelens.sources.storage import path_exists
 from ridelens.sources.tables import ZONE_ATTRS
 from ridelens.streaming.feed import (
     FEED_FIELDS,
@@ -40,7 +40,8 @@ from ridelens.streaming.feed import (
     trips_stream,
 )
 
-MAX_DELAY_SECONDS = 6 * 3600
+HOUR = 3600
+MAX_DELAY_SECONDS = 6 * HOUR
 MICROS = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS
 BUSINESSES = ("Uber", "Lyft")
@@ -127,33 +128,49 @@ def monthly_trip_counts(spark: SparkSession, feed: DataFrame, store: FeedStore)
     return latest_state(spark, folder, ["business", "month_start"])
 
 
+def _with_closing_time(stream: DataFrame, max_delay_seconds: int) -> DataFrame:
+    """On-time events with `closing`, the watermarked time that never runs ahead of their arrival."""
+    events = stream.where(on_time(max_delay_seconds)).withColumn("closing", F.least("event_time", "received_at"))
+    return events.withWatermark("closing", f"{max_delay_seconds} seconds")
+
+
+def window_starts(seconds: int, slide: int) -> Column:
+    """Starts of the windows of `seconds`, one every `slide` seconds since the epoch, that hold `event_time`."""
+    time, step = F.unix_micros("event_time"), F.lit(slide * MICROS)
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(seconds // slide - 1)), lambda k: F.timestamp_micros(time - F.pmod(time, step) - k * step)
+    )
+
+
 def _windowed(
     spark: SparkSession,
     feed: DataFrame,
     store: FeedStore,
     name: str,
     keys: Sequence,
-    window: Column,
+    seconds: int,
+    slide: int,
     aggs: Sequence[Column],
     max_delay_seconds: int,
     zones: DataFrame | None = None,
 ) -> DataFrame:
+    """Counts and sums per key and event-time window.
+
+    State is kept per window and closing day, which are one for almost all events,
+    and the parts of a window are added up when the result is read.
+    """
     run_first_delivery(feed, store)
-    s = trips_stream(spark, store).where(on_time(max_delay_seconds))
+    s = _with_closing_time(trips_stream(spark, store), max_delay_seconds)
     if zones is not None:
         s = lookup(s, zones, "pickup_location", "LocationID", ZONE_ATTRS, "Pickup_")
-    agg = (
-        s.withWatermark("event_time", f"{max_delay_seconds} seconds")
-        .groupBy(*keys, window.alias("window"))
-        .agg(*aggs)
-    )
-    folder = run_changelog(
-        agg.select(*keys, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   *[a for a in agg.columns if a not in list(keys) + ["window"]]),
-        store,
-        name,
-    )
-    return latest_state(spark, folder, [*keys, "window_start"])
+    s = s.withColumn("window_start", F.explode(window_starts(seconds, slide)))
+    agg = s.groupBy(*keys, "window_start", F.window("closing", "1 day").alias("closed_with")).agg(*aggs)
+    part = [*keys, "window_start", "closed_with"]
+    parts = latest_state(spark, run_changelog(agg, store, name), part)
+    values = [c for c in parts.columns if c not in part]
+    whole = parts.groupBy(*keys, "window_start").agg(*[F.sum(v).alias(v) for v in values])
+    window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(seconds * MICROS))
+    return whole.select(*keys, "window_start", window_end.alias("window_end"), *values)
 
 
 def pickup_borough_hourly(
@@ -163,7 +180,7 @@ def pickup_borough_hourly(
     """Trips per pickup borough in one-hour event-time windows; late events left out."""
     return _windowed(
         spark, feed, store, "pickup_borough_hourly", ["Pickup_Borough"],
-        F.window("event_time", "1 hour"), [count_rows().alias("trip_count")], max_delay_seconds, zones,
+        HOUR, HOUR, [count_rows().alias("trip_count")], max_delay_seconds, zones,
     )
 
 
@@ -173,7 +190,7 @@ def pay_sliding_windows(
     """Trips and driver pay per business over 24-hour windows sliding every 6 hours."""
     return _windowed(
         spark, feed, store, "pay_sliding_windows", ["business"],
-        F.window("event_time", "24 hours", "6 hours"),
+        24 * HOUR, 6 * HOUR,
         [count_rows().alias("trip_count"), F.sum("driver_total_pay").alias("pay_sum")],
         max_delay_seconds,
     )
@@ -184,7 +201,7 @@ def daily_wait(
 ) -> DataFrame:
     """Trips and mean wait per UTC event day; late events left out."""
     days = _windowed(
-        spark, feed, store, "daily_wait", [], F.window("event_time", "1 day"),
+        spark, feed, store, "daily_wait", [], 24 * HOUR, 24 * HOUR,
         [
             count_rows().alias("trip_count"),
             F.sum("request_to_pickup").alias("wait_sum"),
@@ -269,28 +286,36 @@ def zone_rank_snapshots(
     """Zone PageRank over the trips of each closed UTC event day, as days close.
 
     On-time events are counted per day and zone pair with a watermark of the
-    lateness bound, in append mode, so each day's edge counts are emitted once,
-    complete, when the day can no longer change. Each micro-batch then ranks
-    all zones for the days it closed (all those days in the same PageRank
-    rounds) and writes one row per (day, zone). Days still open are not shown.
+    lateness bound, in append mode, so counts are emitted once, when they can no
+    longer change. Counts of events dated in the future come out before their
+    day closes and wait for it in a table. Each micro-batch ranks all zones for the
+    days it closed (all those days in the same PageRank rounds) and writes one row
+    per (day, zone). Days still open are not shown; a day with nothing but such early
+    events closes together with the next day that has others.
     """
     run_first_delivery(feed, store)
     counts = (
-        trips_stream(spark, store)
-        .where(on_time(max_delay_seconds))
-        .withWatermark("event_time", f"{max_delay_seconds} seconds")
+        _with_closing_time(trips_stream(spark, store), max_delay_seconds)
         .groupBy(
-            F.window("event_time", "1 day").alias("window"),
+            F.window("closing", "1 day").alias("window"),
+            utc_date("event_time").alias("day"),
             F.col("pickup_location").alias("src"),
             F.col("dropoff_location").alias("dst"),
         )
         .agg(count_rows().alias("trips"))
     )
     vertices = g.zone_vertices(zones)
-    folder = store.output("zone_rank_snapshots")
+    folder, settled = store.output("zone_rank_snapshots"), store.output("zone_day_counts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        day_edges = batch.select(utc_date("window.start").alias("day"), "src", "dst", "trips").persist()
+        write_batch(batch.select(utc_date("window.start").alias("closed"), "day", "src", "dst", "trips"), settled, batch_id)
+        known = read_batches(spark, settled, with_batch=True).where(F.col("batch_id") <= batch_id)
+        earlier = F.max(F.when(F.col("batch_id") < batch_id, F.col("closed")))
+        before, now = known.agg(earlier, F.max("closed")).first()
+        if now is None or now == before:
+            return
+        days = known.where((F.col("day") <= F.lit(now)) & (F.lit(before is None) | (F.col("day") > F.lit(before))))
+        day_edges = days.groupBy("day", "src", "dst").agg(F.sum("trips").alias("trips")).persist()
         graph = g.Graph(vertices, day_edges)
         ranks = g.pagerank_per_group(
             graph, "day", reset_probability, tol, weight="trips"
@@ -300,4 +325,4 @@ def zone_rank_snapshots(
 
     run_to_end(counts.writeStream.outputMode("append").foreachBatch(write), store.checkpoint("zone_rank_snapshots"))
     schema = "day date, id string, pagerank double"
-    return read_batches(spark, folder, schema) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+    return read_batches(spark, folder, schema)
