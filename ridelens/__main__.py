@@ -3,6 +3,10 @@
     spark-submit --py-files ridelens.zip ridelens/__main__.py top_pickup_boroughs s3a://bucket/trips/ \\
         --output s3a://bucket/reports/top_pickup_boroughs
     python -m ridelens top_pickup_boroughs /data/trips
+    python -m ridelens monthly_report_exports /data/trips --folder /data/exports
+    python -m ridelens csv_trip_reports trips.csv zones.csv /data/reports
+    python -m ridelens load_trip_records /data/raw_csv /data/table /data/quarantine
+    python -m ridelens incremental_trip_load /data/landing /data/table /data/quarantine /data/checkpoint
 
 The session comes from the launcher's configuration (master, memory,
 `spark.checkpoint.dir` and so on). The job's result is written as Parquet to
@@ -17,7 +21,15 @@ import inspect
 from pyspark.sql import SparkSession
 
 from ridelens.jobs import estimates, graph, quality, reports, streams
+from ridelens.plans.exports import csv_trip_reports
+from ridelens.sources.loading import incremental_trip_load, load_trip_files
 
+# Jobs on files, whose paths all come from the caller.
+FILE_JOBS = {
+    "csv_trip_reports": csv_trip_reports,
+    "load_trip_records": load_trip_files,
+    "incremental_trip_load": incremental_trip_load,
+}
 MODULES = (reports, graph, quality, estimates, streams)
 # Helpers with the job signature that return an input rather than a result.
 NOT_JOBS = {"feed"}
@@ -41,16 +53,27 @@ def available_jobs() -> dict:
 
 
 def main(argv=None) -> None:
-    jobs = available_jobs()
+    jobs = available_jobs() | FILE_JOBS
     parser = argparse.ArgumentParser(prog="ridelens", description="Run one trip analytics job.")
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("data_dir", help="folder holding trip_records, zone_lookup and trip_feed tables")
+    parser.add_argument("paths", nargs="+", help="folder holding the trip tables, or the paths that a job on files takes")
+    parser.add_argument("--folder", help="where an export job writes its files")
     parser.add_argument("--output", help="write the result here as Parquet (default: show it)")
-    parser.add_argument("--mode", default="errorifexists", help="save mode for --output")
+    parser.add_argument("--mode", default="errorifexists", help="save mode of everything the job writes")
     args = parser.parse_args(argv)
+    job = jobs[args.job]
+    takes = inspect.signature(job).parameters
+    options = {"mode": args.mode} if "mode" in takes else {}
+    if args.folder:
+        if args.job in FILE_JOBS or "output_dir" not in takes:
+            parser.error(f"{args.job} takes no --folder")
+        options["output_dir"] = args.folder
+    needed = [n for n, p in takes.items() if p.default is p.empty][1:]
+    if len(args.paths) != len(needed):
+        parser.error(f"{args.job} takes these paths: {' '.join(needed)}")
 
     spark = SparkSession.builder.appName(f"ridelens-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.data_dir)
+    result = job(spark, *args.paths, **options)
     if args.output:
         result.write.mode(args.mode).parquet(args.output)
     else:

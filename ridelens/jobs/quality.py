@@ -50,13 +50,16 @@ def csv_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select("business", back["count"].cast("bigint").alias("count"))
 
 
-def monthly_report_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_folder(spark, "monthly_exports")
-    return exports.monthly_report_exports(enriched(spark, data_dir), folder)
-
-
-def trip_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_run_folder(spark, "trip_report_batch")
-    return exports.trip_report_batch(
-        spark, trip_records(spark, data_dir), zone_lookup(spark, data_dir), folder
-    )
+def monthly_report_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """The monthly CSV exports, in `output_dir` or else a new folder of this run."""
+    return exports.monthly_report_exports(enriched(spark, data_dir), output_dir or new_run_folder(spark, "monthly_exports"), mode)
+
+
+def trip_report_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """All reports and exports, in `output_dir` or else a new folder of this run."""
+    folder = output_dir or new_run_folder(spark, "trip_report_batch")
+    return exports.trip_report_batch(spark, trip_records(spark, data_dir), zone_lookup(spark, data_dir), folder, mode)

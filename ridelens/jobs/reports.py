@@ -169,3 +169,7 @@ def zone_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.operator_share_by_zone(enriched(spark, data_dir))
+
+
+def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.closed_month_restatement(enriched(spark, data_dir))

@@ -10,22 +10,26 @@ however many reports follow.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.functions.labels import joined_label
 from ridelens.operators.measures import count_rows
 from ridelens.plans import graph as g
 from ridelens.plans import reports
 from ridelens.plans.enrich import enrich_trips
 from ridelens.plans.quality import orphan_trips
 from ridelens.sources.csv import read_csv_text, write_csv
+from ridelens.sources.loading import read_trip_files
+from ridelens.sources.storage import new_run_folder
 
-# Export folder name and the report behind it.
+# Export folder, the report it holds, and its value column in the monthly summary and in the file.
 MONTHLY_EXPORTS = (
-    ("trip_counts", reports.monthly_trip_counts, "count"),
-    ("profits", reports.monthly_profit, "profit_sum"),
-    ("driver_pay", reports.monthly_driver_pay, "driver_pay_sum"),
+    ("trip_counts", "monthly_trip_counts", "trip_count", "count"),
+    ("profits", "monthly_profit", "profit_sum", "profit_sum"),
+    ("driver_pay", "monthly_driver_pay", "driver_pay_sum", "driver_pay_sum"),
 )
 
 
@@ -33,24 +37,28 @@ def monthly_report_exports(e: DataFrame, output_dir: str, mode: str = "errorifex
     """Write the three monthly exports under `output_dir` and return them stacked.
 
     Each export is one CSV file with a header in `output_dir/<export>`; the
-    default mode refuses an existing folder. The returned rows are
-    `export`, `business` (the label) and `value` as double, read back from
-    the written files.
+    default mode refuses an existing folder. The trips are read once, for one summary that
+    feeds all three. The returned rows are `export`, `business` (the label) and
+    `value` as double, read back from the written files.
     """
+    summary = reports.monthly_business_summary(e).persist()  # one row per business and month
+    label = joined_label("-", "business", "month").alias("business")
+    try:
+        return _write_exports(
+            {name: summary.select(label, F.col(value).alias(column)) for name, _, value, column in MONTHLY_EXPORTS}, output_dir, mode
+        )
+    finally:
+        summary.unpersist()
+
+
+def _write_exports(tables: dict[str, DataFrame], output_dir: str, mode: str) -> DataFrame:
     parts = []
-    for name, report, column in MONTHLY_EXPORTS:
+    for name, table in tables.items():
         path = f"{output_dir.rstrip('/')}/{name}"
-        write_csv(report(e), path, mode=mode, single_file=True)
-        back = read_csv_text(e.sparkSession, path, multi_line=True)
-        parts.append(
-            back.select(
-                F.lit(name).alias("export"), "business", F.col(column).cast("double").alias("value")
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        write_csv(table.orderBy("business"), path, mode=mode, single_file=True)
+        back = read_csv_text(table.sparkSession, path, multi_line=True)
+        parts.append(back.select(F.lit(name).alias("export"), "business", F.col(table.columns[1]).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def report_counts_check(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -131,7 +139,8 @@ def trip_report_batch(
     # submitted at once so that small jobs share the cluster instead of queuing.
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
         list(pool.map(write, zip(BATCH_REPORTS, written)))
-    monthly_report_exports(e, f"{root}/exports", mode=mode)
+    monthly = {name: spark.read.parquet(f"{root}/reports/{report}") for name, report, _, _ in MONTHLY_EXPORTS}
+    _write_exports(monthly, f"{root}/exports", mode)
     summary = None
     for name, path in written:
         part = spark.read.parquet(path).agg(count_rows().alias("rows")).select(
@@ -139,3 +148,31 @@ def trip_report_batch(
         )
         summary = part if summary is None else summary.unionByName(part)
     return summary
+
+
+def report_rows(name: str, report: DataFrame) -> DataFrame:
+    """Any report in one common form: its name, its text and date values, and its numbers, in column order."""
+    text = [c for c, kind in report.dtypes if kind in ("string", "date")]
+    numbers = [c for c in report.columns if c not in text]
+    return report.select(
+        F.lit(name).alias("report"),
+        F.array(*[F.col(c).cast("string") for c in text]).cast("array<string>").alias("labels"),
+        F.array(*[F.col(c).cast("double") for c in numbers]).cast("array<double>").alias("numbers"),
+    )
+
+
+def csv_trip_reports(
+    spark: SparkSession, trips_csv: str, zones_csv: str, output_dir: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """Run all trip reports on a trip CSV and a zone CSV; write each as CSV to `output_dir/<report>`.
+
+    Columns are found by their header names. The default mode refuses an existing
+    report folder. The raw files are parsed and joined once, into a table that all
+    reports read. Returns the rows of all reports (see `report_rows`).
+    """
+    enriched = f"{new_run_folder(spark, 'csv_trips')}/enriched"
+    enrich_trips(read_trip_files(spark, trips_csv), read_csv_text(spark, zones_csv, multi_line=True)).write.parquet(enriched)
+    e = spark.read.parquet(enriched)
+    for name, report in BATCH_REPORTS:
+        write_csv(report(e), f"{output_dir.rstrip('/')}/{name}", mode=mode)
+    return reduce(DataFrame.unionByName, [report_rows(name, report(e)) for name, report in BATCH_REPORTS])

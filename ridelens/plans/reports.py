@@ -86,6 +86,28 @@ def year_month_trip_counts(e: DataFrame) -> DataFrame:
     )
 
 
+def closed_month_restatement(e: DataFrame, close_days: int = 7) -> DataFrame:
+    """Figures per business and calendar month when the month was closed, and after all late trips.
+
+    A month closes `close_days` days after its end, at midnight UTC. Trips without a date are left out.
+    """
+    start = F.trunc("date", "month")
+    closing_day = F.date_add(F.add_months(start, 1), close_days)
+    in_time = F.unix_micros("received_at") < F.unix_date(closing_day).cast("bigint") * F.lit(86_400_000_000)
+    return (
+        e.where(F.col("date").isNotNull())
+        .groupBy("business", start.alias("month_start"))
+        .agg(
+            count_where(in_time).alias("closed_trips"),
+            count_rows().alias("final_trips"),
+            exact_sum(F.when(in_time, F.col("rideshare_profit"))).alias("closed_profit"),
+            exact_sum("rideshare_profit").alias("final_profit"),
+            exact_sum(F.when(in_time, F.col("driver_total_pay"))).alias("closed_driver_pay"),
+            exact_sum("driver_total_pay").alias("final_driver_pay"),
+        )
+    )
+
+
 # --- Busiest boroughs, zones and routes -----------------------------------------------
 
 

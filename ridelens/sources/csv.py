@@ -29,6 +29,8 @@ def _text_reader(reader, multi_line: bool = False):
         .option("inferSchema", "false")
         .option("mode", "PERMISSIVE")
         .option("multiLine", str(multi_line).lower())
+        # Columns are never matched by position alone: a file with another header is an error.
+        .option("enforceSchema", "false")
         .option("emptyValue", _EMPTY_MARK)
     )
 
@@ -53,12 +55,13 @@ def read_csv_text_stream(spark: SparkSession, path: str, columns, max_files_per_
     """CSV files arriving in `path` as a stream; every one of `columns` is text.
 
     The stream source records in its checkpoint which files it has taken, so
-    each file is read once, whole, in one micro-batch.
+    each file is read once, whole, in one micro-batch. Quoted values may hold line
+    breaks. A file whose header differs from `columns` stops the stream.
     """
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    reader = _text_reader(spark.readStream).schema(schema).option("latestFirst", "false")
+    reader = _text_reader(spark.readStream, multi_line=True).schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _restore_empty(reader.csv(path))

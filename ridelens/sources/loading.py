@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 
 from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_number
 from ridelens.plans.quality import failed_fields
-from ridelens.sources.batches import BATCH_COL, write_batch
+from ridelens.sources.batches import read_batches, write_batch
 from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text, read_csv_text_stream
-from ridelens.sources.storage import path_exists
 from ridelens.sources.tables import TRIP_COLUMNS
 
 TYPED_MEASURES = ("trip_length", "request_to_pickup", "passenger_fare", "driver_total_pay", "rideshare_profit")
@@ -43,8 +42,12 @@ TYPED_SCHEMA = T.StructType(
 
 
 def read_trip_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Raw trip CSV files with a header: every field text, `received_at` a timestamp."""
-    raw = read_csv_text(spark, path)
+    """Raw trip CSV files with a header: every field text, `received_at` a timestamp.
+
+    Quoted values may hold line breaks, so each file is read by one task: large
+    deliveries should arrive in several files.
+    """
+    raw = read_csv_text(spark, path, multi_line=True)
     cols = []
     for c in raw.columns:
         if c == "received_at":
@@ -85,6 +88,13 @@ def load_trip_records(
     return spark.read.parquet(table_path).select(*[c for c in raw.columns])
 
 
+def load_trip_files(
+    spark: SparkSession, path: str, table_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> DataFrame:
+    """`load_trip_records` for the raw CSV files under `path`."""
+    return load_trip_records(spark, read_trip_files(spark, path), table_path, quarantine_path, mode)
+
+
 def incremental_trip_load(
     spark: SparkSession,
     landing_path: str,
@@ -130,12 +140,9 @@ def incremental_trip_load(
 
 def loaded_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed trip table written by `incremental_trip_load` (empty before the first load)."""
-    if not path_exists(spark, table_path):
-        return spark.createDataFrame([], TYPED_SCHEMA)
-    rows = spark.read.schema(TYPED_SCHEMA).option("recursiveFileLookup", "true")
-    return rows.option("pathGlobFilter", "*.parquet").parquet(f"{table_path}/{BATCH_COL}=*").select(*TRIP_COLUMNS)
+    return read_batches(spark, table_path, TYPED_SCHEMA).select(*TRIP_COLUMNS)
 
 
 def loaded_files(spark: SparkSession, table_path: str) -> DataFrame:
     """The source files loaded so far, with the batch that loaded them."""
-    return spark.read.parquet(f"{table_path}/{LOADED_FILES}")
+    return read_batches(spark, f"{table_path}/{LOADED_FILES}", with_batch=True)
