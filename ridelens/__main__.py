@@ -20,7 +20,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ridelens.jobs import estimates, graph, quality, reports, streams
+from ridelens.jobs import drivers, estimates, graph, quality, reports, streams
 from ridelens.plans.exports import csv_trip_reports
 from ridelens.sources.loading import incremental_trip_load, load_trip_files
 
@@ -30,7 +30,7 @@ FILE_JOBS = {
     "load_trip_records": load_trip_files,
     "incremental_trip_load": incremental_trip_load,
 }
-MODULES = (reports, graph, quality, estimates, streams)
+MODULES = (reports, graph, drivers, quality, estimates, streams)
 # Helpers with the job signature that return an input rather than a result.
 NOT_JOBS = {"feed"}
 

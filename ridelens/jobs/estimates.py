@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelens.jobs.reports import enriched
-from ridelens.plans import estimates, models
+from ridelens.plans import demand, estimates, models
+from ridelens.sources.tables import zone_lookup
 
 
 def approx_distinct_routes_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,7 @@ def wait_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.driver_pay_model(enriched(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return demand.zone_demand_forecast(enriched(spark, data_dir), zone_lookup(spark, data_dir))

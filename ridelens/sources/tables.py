@@ -1,8 +1,9 @@
-"""Readers for the three trip tables of a data folder.
+"""Readers for the trip tables of a data folder.
 
 A data folder holds one Parquet table per name: `trip_records.parquet` (raw
-trips, every trip field text), `zone_lookup.parquet` (the zone dimension) and
-`trip_feed.parquet` (typed trip events). Only the columns a job selects are
+trips, every trip field text), `zone_lookup.parquet` (the zone dimension),
+`trip_feed.parquet` (typed trip events) and `driver_trips.parquet` (typed trips
+with their drivers). Only the columns a job selects are
 read: Parquet scans prune columns and push filters down.
 """
 
@@ -30,6 +31,16 @@ TRIP_COLUMNS = (
     "source_file",
 )
 
+DRIVER_TRIP_COLUMNS = (
+    "trip_id",
+    "driver_id",
+    "pickup_location",
+    "dropoff_location",
+    "pickup_time",
+    "dropoff_time",
+    "driver_total_pay",
+)
+
 ZONE_COLUMNS = ("LocationID", "Borough", "Zone", "service_zone")
 ZONE_ATTRS = ("Borough", "Zone", "service_zone")
 
@@ -72,3 +83,8 @@ def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed trip feed as a static table (for batch reads and checks)."""
     return read_table(spark, data_dir, "trip_feed").select(*FEED_SCHEMA.fieldNames())
+
+
+def driver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed trips of known driver accounts, keyed by `trip_id`."""
+    return read_table(spark, data_dir, "driver_trips").select(*DRIVER_TRIP_COLUMNS)
