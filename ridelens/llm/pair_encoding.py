@@ -182,16 +182,14 @@ def _ids_of(memory: ChunkMemory, texts: pa.Array) -> Iterator[list[int]]:
 def encode_documents(docs: DataFrame, definition_path: str, text: str = "text", remembered: int = REMEMBERED_CHUNKS) -> DataFrame:
     """`docs` with `token_ids` and the text they decode to, `decoded`.
 
-    A null or empty text has no ids and decodes to an empty text. Each worker remembers
+    A null or empty text has no ids and decodes to an empty text. Each task remembers
     up to `remembered` chunks; fewer take less memory and more time. Columns of those
     names that `docs` already has are replaced.
     """
     name = share_file(docs.sparkSession, definition_path)
+    kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
-    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
-        encoder, memory = _encoder(name, remembered)
+    def encode_batch(encoder: PairEncoder, memory: ChunkMemory, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], kind)]
         for begin in range(0, len(texts), 256):
             ids = list(_ids_of(memory, texts.slice(begin, 256)))
@@ -199,6 +197,18 @@ def encode_documents(docs: DataFrame, definition_path: str, text: str = "text",
             parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind)))
         return pa.concat_arrays(parts)
 
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, memory = _encoder(name, remembered)
+        try:
+            for texts in batches:
+                yield encode_batch(encoder, memory, texts)
+        finally:
+            # Spark keeps idle workers, and stages that follow need the memory.
+            del encoder, memory
+            _encoder.cache_clear()
+            _give_back_memory()
+
     out = docs.withColumn("__encoded", encoded(F.col(text)))
     return out.withColumns({c: F.col("__encoded")[c] for c in ("token_ids", "decoded")}).drop("__encoded")
 
