@@ -21,7 +21,8 @@ def zone_demand_forecast(
 ) -> DataFrame:
     """Pickups per zone and day from `first_day` on: what happened, and what earlier trips foretell.
 
-    A zone's forecast is its mean number of trips a day, times how busy that weekday is in the whole
+    A zone's forecast is its mean number of trips a day, times the city's growth up to that
+    day (a straight line through its daily totals), times how busy that weekday is in the whole
     city, times how far the zone departs from the city on that weekday. The last factor
     is drawn towards 1 as if `prior_trips` more trips had followed the city, so that quiet zones
     do not repeat chance. Only trips from `history_start` to the day before `first_day` are learned from.
@@ -35,13 +36,19 @@ def zone_demand_forecast(
         .groupBy(F.col("pickup_location").alias("id"), "date")
         .agg(count_rows().alias("n"))
     )
-    past = daily.where(F.col("date") < F.lit(first_day)).groupBy("id", F.weekday("date").alias("weekday")).agg(F.sum("n").alias("n"))
+    before = daily.where(F.col("date") < F.lit(first_day))
+    past = before.groupBy("id", F.weekday("date").alias("weekday")).agg(F.sum("n").alias("n"))
     zone_means = past.groupBy("id").agg((F.sum("n") / n_days).alias("mean"))
     times = F.create_map(*[F.lit(x) for pair in sorted(weekdays.items()) for x in pair])
     city = past.groupBy("weekday").agg(F.sum("n").alias("n"))
-    whole = past.agg((F.sum("n") / n_days).alias("city_mean"))
-    # Seven rows at most, each with the one-row total.
-    city = city.join(F.broadcast(whole)).select("weekday", (F.col("n") / times[F.col("weekday")] / F.col("city_mean")).alias("busy"))
+    number = F.date_diff("date", F.lit(history_start))
+    # Least squares over all days, from whole sums, so that the order of rows cannot change a forecast.
+    day_sum, squares = sum(range(n_days)), sum(i * i for i in range(n_days))
+    slope = (n_days * F.sum(F.col("n") * number) - day_sum * F.sum("n")) / max(1, n_days * squares - day_sum**2)
+    whole = before.agg((F.sum("n") / n_days).alias("city_mean"), slope.alias("slope"))
+    # Seven rows at most, each with the one-row figures of the whole city.
+    busy = F.col("n") / times[F.col("weekday")] / F.col("city_mean")
+    city = city.join(F.broadcast(whole)).select("weekday", busy.alias("busy"), "city_mean", "slope")
 
     day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("date")
     grid = zones.select(F.col("LocationID").alias("id"), day).withColumn("weekday", F.weekday("date"))
@@ -51,7 +58,8 @@ def zone_demand_forecast(
         .join(past, ["id", "weekday"], "left")
         .join(F.broadcast(city), "weekday", "left")
     )
+    growth = F.greatest(F.coalesce(1 + F.col("slope") * (number - day_sum / n_days) / F.col("city_mean"), F.lit(1.0)), F.lit(0.0))
     usual = F.coalesce("mean", F.lit(0.0)) * F.coalesce("busy", F.lit(1.0))
     expected = usual * F.coalesce(times[F.col("weekday")], F.lit(0))
     own = (F.coalesce("n", F.lit(0)) + F.lit(prior_trips)) / (expected + F.lit(prior_trips))
-    return known.select("id", "date", F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"), (usual * own).alias("forecast"))
+    return known.select("id", "date", F.coalesce("actual", F.lit(0)).cast("bigint").alias("actual"), (usual * own * growth).alias("forecast"))
