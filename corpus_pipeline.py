@@ -7,7 +7,7 @@ the number of stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.byte_repeats import cut_repeated_text
@@ -39,10 +39,24 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return mix_sources(docs).orderBy("slot", F.xxhash64("doc_id")).select(docs.columns)
 
 
+def with_position(docs: DataFrame) -> DataFrame:
+    """`docs`, read from files that Spark wrote in order, with each row's `position` in that order, from 0.
+
+    Spark reads files by size and not in order, so the order is taken from the files' numbers.
+    """
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    files = docs.groupBy(name.alias("__file")).agg(F.count("*").alias("rows"))
+    number = [F.regexp_extract("__file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    before = F.sum("rows").over(Window.orderBy(*number, "__file")) - F.col("rows")
+    files = files.select("__file", before.alias("__before"))
+    placed = docs.select("*", name.alias("__name"), row.alias("__row")).join(F.broadcast(files), F.col("__name") == F.col("__file"))
+    return placed.select(*docs.columns, (F.col("__before") + F.col("__row")).alias("position"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with their token ids and the text these decode to."""
+    """Documents with their `position` in the mixed order, their token ids and the text these decode to."""
     # The workers still hold memory of the stages before, so they remember fewer chunks here.
-    return encode_documents(docs, tokenizer_file("word_bpe_49k.json"), remembered=150_000)
+    return encode_documents(with_position(docs), tokenizer_file("word_bpe_49k.json"), remembered=150_000)
 
 
 STAGES = [
@@ -55,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applies all stages to `documents` and returns the encoded documents."""
+    """Applies all stages to `documents` and returns the encoded documents; `position` gives their mixed order."""
     folder = new_run_folder(spark, "corpus")
     docs = table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
