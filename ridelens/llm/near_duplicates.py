@@ -116,36 +116,35 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Likely pairs between different groups of a bucket, from rows sorted by bucket and block pair.
 
-    A pair comes only from the first band it shares.
+    A pair comes only from the first bucket it shares. The keys of all bands tell which one that
+    is; codes can agree by chance in a band whose buckets differ.
     """
     columns = ["band", "bucket", "low", "high", "block", "id", "component", "codes"]
 
-    def pairs(rows: list[tuple]) -> Iterator[tuple[int, int]]:
+    def pairs(rows: list[tuple]) -> pa.RecordBatch:
         band, _, low, high = rows[0][:4]
         blocks, ids, groups = (np.array([r[k] for r in rows]) for k in (4, 5, 6))
         codes = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), BINS)
+        keys = np.stack([r[8] for r in rows])
+        found = [(ids[:0], ids[:0])]
         for i in range(len(rows)) if low == high else np.flatnonzero(blocks == low):
             others = np.flatnonzero((groups != groups[i]) & ((ids > ids[i]) if low == high else (blocks == high)))
-            if not len(others):
-                continue
-            same = codes[others] == codes[i]
-            likely = np.flatnonzero(same.mean(axis=1) >= LEAST_AGREEMENT)
-            shared = same[likely, : BANDS * BAND_ROWS].reshape(len(likely), BANDS, BAND_ROWS).all(axis=2)
-            for j in others[likely[shared.argmax(axis=1) == band]]:
-                yield int(min(ids[i], ids[j])), int(max(ids[i], ids[j]))
-
-    def batch_of(found: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+            if len(others):
+                likely = others[(codes[others] == codes[i]).mean(axis=1) >= LEAST_AGREEMENT]
+                first = ids[likely[(keys[likely] == keys[i]).argmax(axis=1) == band]]
+                found.append((np.minimum(first, ids[i]), np.maximum(first, ids[i])))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["a", "b"])
 
     held: list[tuple] = []
     for batch in batches:
-        for row in zip(*(batch.column(c).to_pylist() for c in columns)):
+        keys = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
+        for row in zip(*(batch.column(c).to_pylist() for c in columns), keys):
             if held and held[0][:4] != row[:4]:
-                yield batch_of(list(pairs(held)))
+                yield pairs(held)
                 held = []
             held.append(row)
     if held:
-        yield batch_of(list(pairs(held)))
+        yield pairs(held)
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -181,7 +180,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     split = split.select("band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component")
     meeting = ["band", "bucket", "low", "high"]
-    split = split.join(sketched.select("id", "codes").dropDuplicates(["id"]), "id").repartition(*meeting).sortWithinPartitions(*meeting)
+    split = split.join(sketched.select("id", "codes", "bands").dropDuplicates(["id"]), "id").repartition(*meeting).sortWithinPartitions(*meeting)
     further = _confirm(split.mapInArrow(_across_groups, "a long, b long").distinct(), texts)
 
     links = near.union(further).union(same.select(F.col("first").alias("a"), F.col("id").alias("b")))

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ridelens.llm.byte_repeats import remove_repeated_bytes
@@ -18,7 +19,7 @@ from ridelens.llm.quality_rules import judge_documents
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.toxicity import learn_grammar, score_toxicity
 from ridelens.llm.word_repeats import remove_repeated_passages
-from ridelens.llm import repeats
+from ridelens.llm import near_duplicates, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -113,6 +114,15 @@ def test_near_duplicate_groups_match_all_pairs(docs, texts):
     assert {r["doc_id"] for r in left.collect()} == {i for i in want if want[i][2]}
 
 
+def test_a_pair_is_found_in_the_first_bucket_it_shares():
+    # The codes of both documents agree in all bands, but their first common bucket is that of band 7.
+    keys = [[100 * i + band if band < 7 else band for band in range(near_duplicates.BANDS)] for i in (1, 2)]
+    for band, want in ((7, {"a": [1], "b": [2]}), (8, {"a": [], "b": []})):
+        columns = {"band": [band] * 2, "bucket": [band] * 2, "low": [0, 0], "high": [0, 0], "block": [0, 0], "id": [1, 2], "component": [1, 2]}
+        batch = pa.RecordBatch.from_pydict(columns | {"codes": [bytes(near_duplicates.BINS)] * 2, "bands": keys})
+        assert pa.Table.from_batches(near_duplicates._across_groups([batch])).to_pydict() == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
