@@ -37,11 +37,15 @@ _STEM_LENGTHS = (4, 5, 6)
 
 @dataclass(frozen=True)
 class Transducer:
-    """Moves between states on symbols and weighs the hits (insults and threats) it reads."""
+    """Moves between states on symbols and weighs the hits (insults and threats) it reads.
+
+    Hits in `open` only count once a target follows in the clause.
+    """
 
     states: int
     moves: Mapping[tuple[int, int], int]
     weights: Mapping[tuple[int, int], float]
+    open: frozenset[tuple[int, int]] = frozenset()
 
     def step(self, state: int, symbol: int) -> tuple[int, float]:
         return self.moves.get((state, symbol), state), self.weights.get((state, symbol), 1.0)
@@ -55,15 +59,16 @@ def _within(words: int, opener: int, weight: float) -> Transducer:
 
 
 AIMED_INSULT = Transducer(2, {(0, TARGET): 1}, {(1, INSULT): 1.25})
-AIMED_THREAT = Transducer(2, {(0, TARGET): 1}, {(0, THREAT): 0.0})
+AIMED_THREAT = Transducer(2, {(0, TARGET): 1}, {}, frozenset({(0, THREAT)}))
 NEGATED = _within(3, NEGATION, 0.4)
 REPORTED = Transducer(2, {(0, REPORT): 1}, {(1, INSULT): 0.6, (1, THREAT): 0.6})
 
 
-def compose(*machines: Transducer) -> tuple[list[list[int]], list[list[float]]]:
+def compose(*machines: Transducer) -> tuple[list[list[int]], list[list[float]], list[list[bool]]]:
     """One machine that runs all given ones at once and multiplies their weights.
 
-    Returns the next state and the weight for each state and symbol; state 0 is the start.
+    Returns the next state, the weight and whether the hit stays open for each state and symbol;
+    state 0 is the start.
     """
     states = list(product(*(range(m.states) for m in machines)))
     number = {s: i for i, s in enumerate(states)}
@@ -71,6 +76,7 @@ def compose(*machines: Transducer) -> tuple[list[list[int]], list[list[float]]]:
     return (
         [[number[tuple(n for n, _ in step)] for step in row] for row in steps],
         [[math.prod(w for _, w in step) for step in row] for row in steps],
+        [[any((s, x) in m.open for m, s in zip(machines, state)) for x in SYMBOLS] for state in states],
     )
 
 
@@ -79,7 +85,7 @@ class Grammar:
 
     def __init__(self, insults: Mapping[str, float], stems: Mapping[str, float], prior: float, threat: float = 3.0):
         self._insults, self._stems, self._prior, self._threat = insults, stems, prior, threat
-        self._next, self._weight = compose(AIMED_INSULT, AIMED_THREAT, NEGATED, REPORTED)
+        self._next, self._weight, self._open = compose(AIMED_INSULT, AIMED_THREAT, NEGATED, REPORTED)
         self._closed = {
             word: symbol
             for symbol, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS), (THREAT, THREATS))
@@ -103,14 +109,18 @@ class Grammar:
         read = [known[t] for t in tokens]
         evidence, clauses = 0.0, 0
         if any(w for _, w in read):
-            state, found = 0, 0.0
+            state, found, held = 0, 0.0, 0.0
             for token, (symbol, weight) in zip([*tokens, "."], [*read, (OTHER, 0.0)]):
                 if token in ".!?;:\n":
                     evidence += found
                     clauses += found > 0
-                    state, found = 0, 0.0
+                    state, found, held = 0, 0.0, 0.0
                 else:
-                    found = max(found, weight * self._weight[state][symbol])
+                    hit = weight * self._weight[state][symbol]
+                    if self._open[state][symbol]:
+                        held = max(held, hit)
+                    else:
+                        found = max(found, hit, held if symbol == TARGET else 0.0)
                     state = self._next[state][symbol]
         if len(known) > 500_000:
             known.clear()

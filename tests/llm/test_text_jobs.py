@@ -17,7 +17,7 @@ from ridelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from ridelens.llm.pair_encoding import encode_documents, encoding_digests
 from ridelens.llm.quality_rules import judge_documents
 from ridelens.llm.token_counts import count_tokens
-from ridelens.llm.toxicity import learn_grammar, score_toxicity
+from ridelens.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from ridelens.llm.word_repeats import remove_repeated_passages
 from ridelens.llm import near_duplicates, repeats
 
@@ -172,6 +172,16 @@ def test_toxicity_separates_held_out_documents(spark):
     assert got[900] == got[901] and got[900][0] < 0.7
 
 
+def test_a_threat_counts_with_its_target_on_either_side():
+    # Threats made up for the test.
+    score = lambda text: Grammar({}, {}, prior=-1.0).score(text)
+    for text in ("I will kill you", "ich will töten dich", "you I will kill", "voy a matar a usted"):
+        assert score(text)[1] == 1 and score(text)[0] > 0.5, text
+    assert score("I will kill time. You wait")[1] == 0
+    assert score("I will never kill you")[0] < score("I will kill you")[0]
+    assert score("I said kill you")[0] < score("I will kill you")[0]
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     for run in (remove_repeated_passages, remove_repeated_bytes, near_duplicate_groups, judge_documents):
