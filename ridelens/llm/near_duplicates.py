@@ -191,6 +191,25 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`docs` without the near duplicates of a document that stays. Rows without an id stay."""
-    gone = near_duplicate_groups(docs, key, text).filter("NOT kept").select(F.col(key).alias("__gone")).distinct().checkpoint()
-    return docs.join(F.broadcast(gone) if fits_broadcast(gone) else gone, F.col(key) == F.col("__gone"), "left_anti")
+    """`docs` without the near duplicates of a document that stays.
+
+    Of the rows that repeat an id only the one with the longest text stays. Rows without an id
+    are compared like others; those with the same text count as one document.
+    """
+    # Ids made from a text lie above usual ones, so of two copies the one with an id of its own stays.
+    made = F.shiftrightunsigned(F.xxhash64(text), 2) + F.lit(1 << 62)
+    known = docs.withColumn("__id", F.coalesce(F.col(key).cast("long"), made))
+    rows = near_duplicate_groups(known, "__id", text).groupBy("__id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+    found = rows.filter("NOT kept OR rows > 1").withColumnRenamed("__id", "__found").checkpoint()
+
+    def small(ids: DataFrame) -> DataFrame:
+        return F.broadcast(ids) if fits_broadcast(ids) else ids
+
+    single = known.join(small(found), F.col("__id") == F.col("__found"), "left_anti").select(docs.columns)
+    repeated = found.filter("kept")
+    if repeated.isEmpty():
+        return single
+    whole = F.struct(*docs.columns)
+    order = F.struct(-F.coalesce(F.length(text), F.lit(0)), F.xxhash64(F.to_json(whole)))
+    again = known.join(small(repeated), F.col("__id") == F.col("__found"), "left_semi")
+    return single.union(again.groupBy("__id").agg(F.min_by(whole, order).alias("row")).select("row.*"))

@@ -123,6 +123,13 @@ def test_a_pair_is_found_in_the_first_bucket_it_shares():
         assert pa.Table.from_batches(near_duplicates._across_groups([batch])).to_pydict() == want
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, one), (1, one), (1, None), (None, one), (None, two), (None, two), (2, three), (3, three), (3, three)]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=lambda r: r[1]) == [(1, one), (None, two), (2, three)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
