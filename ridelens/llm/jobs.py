@@ -8,13 +8,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm.byte_repeats import remove_repeated_bytes
+from ridelens.llm.centroid_clusters import cluster_vectors
 from ridelens.llm.near_duplicates import near_duplicate_groups
 from ridelens.llm.page_text import extract_main_text
 from ridelens.llm.pair_encoding import encoding_digests
+from ridelens.llm.quality_classifier import learn_quality, score_quality
 from ridelens.llm.quality_rules import judge_documents
 from ridelens.llm.source_mix import mix_sources
 from ridelens.llm.token_counts import count_tokens
@@ -23,6 +25,7 @@ from ridelens.llm.vector_search import top_inner_products
 from ridelens.llm.word_repeats import remove_repeated_passages
 
 TOXIC_SCORE = 0.7
+GOOD_SCORE = 0.3
 MAX_TOKENS = 512
 
 
@@ -59,6 +62,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned quality score of each document; a fifth of the documents, by a hash of the id, teaches nothing."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_quality(docs, learn_quality(docs, table(spark, data_dir, "labels").filter(~held_out)))
+    score = F.col("quality_score")
+    return scored.select("doc_id", held_out.alias("held_out"), score.alias("score"), (score >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and byte-level tokens of each document, and whether it exceeds the context length."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
@@ -77,6 +89,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.filter(F.col("vec_id") % 20 == 0), vectors)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of each embedding, with its squared distance to the centroid and the sums of these distances."""
+    vectors, centroids = cluster_vectors(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    centroids = centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return vectors.join(F.broadcast(centroids), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     pages = table(spark, data_dir, "pages").select("page_id", "url", "html")
