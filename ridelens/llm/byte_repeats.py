@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.memory import tidy_udf
 from ridelens.llm.repeats import Run, Windows, covered, repeated_windows
 
 REPEAT_BYTES = 200
@@ -98,23 +99,23 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     names = ["n_bytes", "n_removed", "n_spans", "kept"]
 
-    @F.arrow_udf("struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     def kept(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = [_cut(t.as_py(), spans.as_py()) for t, spans in zip(texts, repeats)]
         types = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
         columns = zip(*rows) if rows else [[]] * 4
         return pa.StructArray.from_arrays([pa.array(c, x) for c, x in zip(columns, types)], names)
 
-    found = repeated_windows(docs, WINDOWS, repeated_in_runs, key, text).withColumn("__kept", kept(F.col(text), F.col("repeats")))
-    return found.withColumns({c: F.col("__kept")[c] for c in names}).drop("__kept", "repeats")
+    found = repeated_windows(docs, WINDOWS, repeated_in_runs, key, text).withColumn(
+        "__kept", tidy_udf(kept, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")(F.col(text), F.col("__repeats"))
+    )
+    return found.withColumns({c: F.col("__kept")[c] for c in names}).drop("__kept", "__repeats")
 
 
 def cut_repeated_text(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with repeats cut out of `text`, down to whole characters. Null texts become empty."""
 
-    @F.arrow_udf("string")
     def whole_characters(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         return pa.array((_cut(t.as_py(), spans.as_py())[3].decode("utf-8", "ignore") for t, spans in zip(texts, repeats)), pa.string())
 
     found = repeated_windows(docs, WINDOWS, repeated_in_runs, key, text)
-    return found.withColumn(text, whole_characters(F.col(text), F.col("repeats"))).select(docs.columns)
+    return found.withColumn(text, tidy_udf(whole_characters, "string")(F.col(text), F.col("__repeats"))).select(docs.columns)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import connected_components
+from ridelens.llm.memory import tidy, tidy_udf
 from ridelens.llm.rolling import PrefixHash, blocks_of_texts, join_texts, mix, small_batches, word_hashes
 from ridelens.llm.similarity_sketch import band_keys, similarity_sketches
 from ridelens.operators.lookup import fits_broadcast
@@ -34,8 +35,11 @@ SIMILARITY_PERCENT = 75
 BANDS, BAND_ROWS = 50, 5
 #: Bins of a sketch: those of the bands, and more that only serve to estimate a similarity.
 BINS = 400
-#: Sketch agreement below which a pair is taken as too different: over three standard deviations less.
-LEAST_AGREEMENT = 0.68
+#: Sketch agreement below which a pair is taken as too different: almost five standard deviations less than
+#: that of the least similarity, so that this loses fewer pairs than the bands do.
+LEAST_AGREEMENT = 0.645
+#: Characters of text pairs that are compared at once.
+PAIR_CHARS = 1_000_000
 #: Members of a bucket that are compared at once.
 BLOCK = 1024
 
@@ -63,10 +67,11 @@ def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return elements[new], owners[new]
 
 
+@tidy
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         ids, texts = batch.column(0), batch.column(1).to_pylist()
-        for block in blocks_of_texts(texts):
+        for block in blocks_of_texts(texts, 1_000_000):
             elements, owners = shingle_sets(texts[block])
             count = block.stop - block.start
             sizes = np.bincount(owners, minlength=count)
@@ -88,12 +93,24 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _pair_blocks(left: pa.Array, right: pa.Array) -> Iterator[list[tuple[str, str]]]:
+    """The pairs of texts, in lists that hold about `PAIR_CHARS` characters each; a longer pair stands alone."""
+    held, size = [], 0
+    for begin in range(0, len(left), 64):
+        for pair in zip(left.slice(begin, 64).to_pylist(), right.slice(begin, 64).to_pylist()):
+            if held and size + len(pair[0]) + len(pair[1]) > PAIR_CHARS:
+                yield held
+                held, size = [], 0
+            held.append(pair)
+            size += len(pair[0]) + len(pair[1])
+    if held:
+        yield held
+
+
 def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     """Whether two texts' full shingle sets are similar enough."""
     out = []
-    pairs = list(zip(left.to_pylist(), right.to_pylist()))
-    for begin in range(0, len(pairs), 256):
-        part = pairs[begin : begin + 256]
+    for part in _pair_blocks(left, right):
         elements, owners = shingle_sets([t for pair in part for t in pair])
         edges = np.searchsorted(owners, np.arange(2 * len(part) + 1))
         sets = [elements[a:b] for a, b in zip(edges, edges[1:])]
@@ -110,9 +127,10 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     needed = texts.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
     both = pairs.join(needed.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = both.join(needed.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.filter(F.arrow_udf(_similar, "boolean")("text_a", "text_b")).select("a", "b")
+    return both.filter(tidy_udf(_similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
+@tidy
 def _across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Likely pairs between different groups of a bucket, from rows sorted by bucket and block pair.
 

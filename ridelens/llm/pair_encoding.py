@@ -14,8 +14,6 @@ and word-end marks, in the format of the `tokenizers` library.
 
 from __future__ import annotations
 
-import ctypes
-import gc
 import hashlib
 import json
 import unicodedata
@@ -29,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.chunks import ChunkMemory, chunks_of
+from ridelens.llm.memory import give_back_memory
 from ridelens.llm.token_counts import share_file
 
 #: Stands for the word-end mark inside the automaton; no byte is written with this character.
@@ -153,20 +152,11 @@ class PairEncoder:
         return " ".join(map(self.names.__getitem__, ids))
 
 
-def _give_back_memory() -> None:
-    """Returns what earlier stages freed in this worker to the system, where its libraries can."""
-    gc.collect()
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 @lru_cache(maxsize=2)
 def _encoder(definition_name: str, remembered: int) -> tuple[PairEncoder, ChunkMemory]:
     with open(SparkFiles.get(definition_name), encoding="utf-8") as file:
         encoder = PairEncoder(json.load(file))
-    _give_back_memory()
+    give_back_memory()
 
     def compute(chunks: Sequence[str]) -> Iterator[tuple[int, ...]]:
         return (tuple(encoder.encode(chunk)) for chunk in chunks)
@@ -207,7 +197,7 @@ def encode_documents(docs: DataFrame, definition_path: str, text: str = "text",
             # Spark keeps idle workers, and stages that follow need the memory.
             del encoder, memory
             _encoder.cache_clear()
-            _give_back_memory()
+            give_back_memory()
 
     out = docs.withColumn("__encoded", encoded(F.col(text)))
     return out.withColumns({c: F.col("__encoded")[c] for c in ("token_ids", "decoded")}).drop("__encoded")

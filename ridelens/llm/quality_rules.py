@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ridelens.llm.memory import tidy_udf
 from ridelens.llm.rolling import PrefixHash, blocks_of_texts, join_texts, mix, word_hashes
 from ridelens.operators.lookup import fits_broadcast
 from ridelens.sources.storage import work_root
@@ -89,12 +90,11 @@ def measure(texts: Sequence[str | None]) -> dict[str, np.ndarray]:
     return found
 
 
-@F.arrow_udf(MEASURE_TYPE)
 def _measures(texts: pa.Array) -> pa.Array:
     parts = []
     for begin in range(0, len(texts), 256):
         values = texts.slice(begin, 256).to_pylist()
-        parts += [measure(values[block]) for block in blocks_of_texts(values)]
+        parts += [measure(values[block]) for block in blocks_of_texts(values, 1_000_000)]
     columns = [np.concatenate([p[m] for p in parts]) if parts else [] for m in MEASURES]
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(MEASURES))
 
@@ -143,7 +143,7 @@ def judge_documents(
     judged as one host. Columns of those names that `docs` already has are replaced.
     """
     added = (*MEASURES, "base_failed", "strict_host", "kept")
-    row = docs.drop(*added).withColumn("__m", _measures(F.col(text)))
+    row = docs.drop(*added).withColumn("__m", tidy_udf(_measures, MEASURE_TYPE)(F.col(text)))
     row = row.withColumns({m: F.col("__m")[m] for m in MEASURES}).drop("__m")
     row = row.withColumn(
         "base_failed",

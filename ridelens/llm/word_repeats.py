@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.llm.memory import tidy_udf
 from ridelens.llm.repeats import Run, Windows, covered, repeated_windows
 from ridelens.llm.rolling import WORD_PATTERN
 
@@ -103,7 +104,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     """
     windows = Windows(PASSAGE_WORDS, 14, words=True)
 
-    @F.arrow_udf("struct<n_words:long,n_removed:long,kept_text:string>")
     def kept(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = []
         for t, spans in zip(texts, repeats):
@@ -115,5 +115,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         columns = zip(*rows) if rows else [[]] * 3
         return pa.StructArray.from_arrays([pa.array(c, x) for c, x in zip(columns, (pa.int64(), pa.int64(), pa.string()))], names)
 
-    found = repeated_windows(docs, windows, repeated_in_runs, key, text).withColumn("__kept", kept(F.col(text), F.col("repeats")))
-    return found.withColumns({c: F.col("__kept")[c] for c in ("n_words", "n_removed", "kept_text")}).drop("__kept", "repeats")
+    found = repeated_windows(docs, windows, repeated_in_runs, key, text).withColumn(
+        "__kept", tidy_udf(kept, "struct<n_words:long,n_removed:long,kept_text:string>")(F.col(text), F.col("__repeats"))
+    )
+    return found.withColumns({c: F.col("__kept")[c] for c in ("n_words", "n_removed", "kept_text")}).drop("__kept", "__repeats")

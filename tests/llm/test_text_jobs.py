@@ -8,10 +8,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridelens.llm.byte_repeats import remove_repeated_bytes
+from ridelens.llm.byte_repeats import cut_repeated_text, remove_repeated_bytes
 from ridelens.llm.components import connected_components
 from ridelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ridelens.llm.pair_encoding import encode_documents, encoding_digests
@@ -19,7 +20,7 @@ from ridelens.llm.quality_rules import judge_documents
 from ridelens.llm.token_counts import count_tokens
 from ridelens.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from ridelens.llm.word_repeats import remove_repeated_passages
-from ridelens.llm import near_duplicates, repeats
+from ridelens.llm import byte_repeats, near_duplicates, repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -71,18 +72,18 @@ def removed(units: list, length: int) -> list[bool]:
     return out
 
 
-@pytest.mark.parametrize("most_runs", [5_000, 2])
-def test_repeated_passages_match_a_full_comparison(docs, texts, monkeypatch, most_runs):
-    monkeypatch.setattr(repeats, "MOST_RUNS", most_runs)
+@pytest.mark.parametrize("per_part", [5_000, 2, 0.01])
+def test_repeated_passages_match_a_full_comparison(docs, texts, monkeypatch, per_part):
+    monkeypatch.setattr(repeats, "RUNS_PER_PART", per_part)
     words = [WORD.findall(t or "") for t in texts]
     got = by_id(remove_repeated_passages(docs), "n_words", "n_removed", "kept_text")
     for i, (w, gone) in enumerate(zip(words, removed(words, 35))):
         assert got[i] == (len(w), sum(gone), " ".join(x for x, g in zip(w, gone) if not g))
 
 
-@pytest.mark.parametrize("most_runs", [5_000, 2])
-def test_repeated_bytes_match_a_full_comparison(docs, texts, monkeypatch, most_runs):
-    monkeypatch.setattr(repeats, "MOST_RUNS", most_runs)
+@pytest.mark.parametrize("per_part", [5_000, 2, 0.01])
+def test_repeated_bytes_match_a_full_comparison(docs, texts, monkeypatch, per_part):
+    monkeypatch.setattr(repeats, "RUNS_PER_PART", per_part)
     raw = [(t or "").encode() for t in texts]
     got = by_id(remove_repeated_bytes(docs), "n_bytes", "n_removed", "n_spans", "kept")
     for i, (b, gone) in enumerate(zip(raw, removed(raw, 200))):
@@ -96,6 +97,37 @@ def test_a_repeated_row_is_a_repeat(spark):
     assert sorted((r["n_words"], r["n_removed"]) for r in rows.collect()) == [(1, 0), (50, 50), (50, 50)]
 
 
+def test_a_column_named_repeats_survives(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "a b", "y")], "doc_id long, text string, repeats string")
+    for cut in (remove_repeated_passages, remove_repeated_bytes):
+        assert {r["repeats"] for r in cut(docs).collect()} == {"x", "y"}
+    assert {tuple(r) for r in cut_repeated_text(docs).collect()} == {(1, "a b", "x"), (2, "a b", "y")}
+
+
+@pytest.mark.parametrize("per_part", [5_000, 20])
+def test_many_near_copies_are_compared_once_for_each_difference(spark, monkeypatch, per_part):
+    monkeypatch.setattr(repeats, "RUNS_PER_PART", per_part)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(120):
+        copy = list(base)
+        copy[rng.randrange(150)] = f"new{i}"
+        rows.append((i, " ".join(copy)))
+    rows.append((200, "ha " * 2000))
+    raw = [t.encode() for _, t in rows]
+    got = by_id(remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")), "n_removed")
+    assert got == {i: (sum(gone),) for (i, _), gone in zip(rows, removed(raw, 200))}
+
+
+def test_runs_of_a_periodic_text_are_put_together():
+    found = [repeats._merged(*runs) for runs in byte_repeats.WINDOWS.runs(["abcde " * 1000])]
+    keys, times, first, last = (np.concatenate([f[k] for f in found]) for k in (1, 3, 4, 5))
+    assert len(keys) < 12
+    assert times.sum() > 900
+    assert first.min() == 0 and last.max() == 6000 - 200
+
+
 def test_near_duplicate_groups_match_all_pairs(docs, texts):
     lower = lambda t: re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")
     words = [WORD.findall(lower(t)) for t in texts]
