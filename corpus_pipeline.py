@@ -16,6 +16,7 @@ from ridelens.llm.near_duplicates import drop_near_duplicates
 from ridelens.llm.pair_encoding import encode_documents
 from ridelens.llm.quality_rules import judge_documents
 from ridelens.llm.source_mix import mix_sources
+from ridelens.operators.lookup import fits_broadcast
 from ridelens.sources.storage import new_run_folder
 
 
@@ -42,15 +43,16 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def with_position(docs: DataFrame) -> DataFrame:
     """`docs`, read from files that Spark wrote in order, with each row's `position` in that order, from 0.
 
-    Spark reads files by size and not in order, so the order is taken from the files' numbers.
+    Spark reads files by size and not in order, so the order is taken from the files' numbers. A column
+    named `position` that `docs` already has is replaced.
     """
     name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
     files = docs.groupBy(name.alias("__file")).agg(F.count("*").alias("rows"))
     number = [F.regexp_extract("__file", pattern, 1).try_cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
     before = F.sum("rows").over(Window.orderBy(*number, "__file")) - F.col("rows")
     files = files.select("__file", before.alias("__before"))
-    placed = docs.select("*", name.alias("__name"), row.alias("__row")).join(F.broadcast(files), F.col("__name") == F.col("__file"))
-    return placed.select(*docs.columns, (F.col("__before") + F.col("__row")).alias("position"))
+    placed = docs.select("*", name.alias("__name"), row.alias("__row")).join(F.broadcast(files) if fits_broadcast(files) else files, F.col("__name") == F.col("__file"))
+    return placed.select(*[c for c in docs.columns if c != "position"], (F.col("__before") + F.col("__row")).alias("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
