@@ -58,12 +58,17 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("paths", nargs="+", help="folder holding the trip tables, or the paths that a job on files takes")
     parser.add_argument("--folder", help="where an export job writes its files")
+    parser.add_argument("--one-row-per-line", action="store_true", help="CSV values hold no line breaks, so that large files are split over tasks")
     parser.add_argument("--output", help="write the result here as Parquet (default: show it)")
     parser.add_argument("--mode", default="errorifexists", help="save mode of everything the job writes")
     args = parser.parse_args(argv)
     job = jobs[args.job]
     takes = inspect.signature(job).parameters
     options = {"mode": args.mode} if "mode" in takes else {}
+    if args.one_row_per_line:
+        if "line_breaks" not in takes:
+            parser.error(f"{args.job} takes no --one-row-per-line")
+        options["line_breaks"] = False
     if args.folder:
         if args.job in FILE_JOBS or "output_dir" not in takes:
             parser.error(f"{args.job} takes no --folder")

@@ -70,19 +70,22 @@ def pagerank_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Zone PageRank on each month's trips (UTC trip date, years merged), with the change from the month before.
+    """Zone PageRank on each calendar month's trips (UTC trip date), with the change from the month before.
 
     All months are ranked in the same rounds over all zones; trips without a
     readable date belong to no month.
     """
     trips = trip_records(spark, data_dir)
+    date = epoch_text_to_date("date")
     edges = trips.select(
-        F.month(epoch_text_to_date("date")).alias("month"),
+        (F.year(date) * 12 + F.month(date) - 1).alias("months"),
         F.col("pickup_location").alias("src"),
         F.col("dropoff_location").alias("dst"),
     )
     graph = g.Graph(g.zone_vertices(zone_lookup(spark, data_dir)), edges)
-    return g.rank_changes(g.pagerank_per_group(graph, "month"), "month")
+    changes = g.rank_changes(g.pagerank_per_group(graph, "months"), "months")
+    start = F.make_date(F.floor(F.col("months") / 12).cast("int"), F.col("months") % 12 + 1, F.lit(1))
+    return changes.select(start.alias("month_start"), *[c for c in changes.columns if c != "months"])
 
 
 def zone_graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -93,7 +93,8 @@ def closed_month_restatement(e: DataFrame, close_days: int = 7) -> DataFrame:
     """
     start = F.trunc("date", "month")
     closing_day = F.date_add(F.add_months(start, 1), close_days)
-    in_time = F.unix_micros("received_at") < F.unix_date(closing_day).cast("bigint") * F.lit(86_400_000_000)
+    # Days are compared, as a far-off date has no place among microseconds.
+    in_time = F.floor(F.unix_seconds("received_at") / 86_400) < F.unix_date(closing_day)
     return (
         e.where(F.col("date").isNotNull())
         .groupBy("business", start.alias("month_start"))
@@ -475,19 +476,20 @@ def zone_flow_balance(e: DataFrame) -> DataFrame:
 
 
 def operator_share_by_zone(e: DataFrame) -> DataFrame:
-    """Each business's share of a pickup zone's trips per month, and the change from the month before.
+    """Each business's share of a pickup zone's trips per calendar month, and the change from the month before.
 
-    Business compares exactly as text (NULL a group). `share_change` is
+    Trips without a date are left out. Business compares exactly as text (NULL a group). `share_change` is
     NULL unless the business also has trips at the zone in the month before. The shares and
     their changes are windows over the per-(zone, month, business) counts,
     never over the trips.
     """
-    counts = e.groupBy("pickup_location", "month", "business").agg(count_rows().alias("trip_count"))
-    zone_month = Window.partitionBy("pickup_location", "month")
+    dated = e.where(F.col("date").isNotNull()).withColumn("month_start", F.trunc("date", "month"))
+    counts = dated.groupBy("pickup_location", "month_start", "business").agg(count_rows().alias("trip_count"))
+    zone_month = Window.partitionBy("pickup_location", "month_start")
     shares = counts.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(zone_month))
-    history = Window.partitionBy("pickup_location", "business").orderBy(F.col("month").asc_nulls_last())
-    previous = F.when(F.lag("month").over(history) == F.col("month") - 1, F.lag("share").over(history))
+    history = Window.partitionBy("pickup_location", "business").orderBy("month_start")
+    previous = F.when(F.lag("month_start").over(history) == F.add_months("month_start", -1), F.lag("share").over(history))
     return shares.select(
-        F.col("pickup_location").alias("location_id"), "month", "business", "trip_count", "share",
+        F.col("pickup_location").alias("location_id"), "month_start", "business", "trip_count", "share",
         previous.alias("previous_share"), (F.col("share") - previous).alias("share_change"),
     )

@@ -46,22 +46,23 @@ def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool =
 
     Only an empty field reads as NULL; a quoted empty value reads as empty
     text. `multi_line` allows quoted values that span lines, at the cost of
-    reading each file in one task.
+    reading each file in one task. Without it, a large file is split over many tasks.
     """
     return _restore_empty(_text_reader(spark.read, multi_line).csv(path))
 
 
-def read_csv_text_stream(spark: SparkSession, path: str, columns, max_files_per_trigger: int | None = None):
+def read_csv_text_stream(
+    spark: SparkSession, path: str, columns, max_files_per_trigger: int | None = None, multi_line: bool = True
+):
     """CSV files arriving in `path` as a stream; every one of `columns` is text.
 
     The stream source records in its checkpoint which files it has taken, so
-    each file is read once, whole, in one micro-batch. Quoted values may hold line
-    breaks. A file whose header differs from `columns` stops the stream.
+    each file is read once, whole, in one micro-batch. `multi_line` is as in `read_csv_text`. A file whose header differs from `columns` stops the stream.
     """
     from pyspark.sql import types as T
 
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    reader = _text_reader(spark.readStream, multi_line=True).schema(schema).option("latestFirst", "false")
+    reader = _text_reader(spark.readStream, multi_line).schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _restore_empty(reader.csv(path))

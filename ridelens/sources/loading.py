@@ -20,6 +20,7 @@ from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_num
 from ridelens.plans.quality import failed_fields
 from ridelens.sources.batches import read_batches, write_batch
 from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text, read_csv_text_stream
+from ridelens.sources.storage import new_run_folder, remove_run_folder
 from ridelens.sources.tables import TRIP_COLUMNS
 
 TYPED_MEASURES = ("trip_length", "request_to_pickup", "passenger_fare", "driver_total_pay", "rideshare_profit")
@@ -41,13 +42,13 @@ TYPED_SCHEMA = T.StructType(
 )
 
 
-def read_trip_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_trip_files(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:
     """Raw trip CSV files with a header: every field text, `received_at` a timestamp.
 
-    Quoted values may hold line breaks, so each file is read by one task: large
-    deliveries should arrive in several files.
+    With `line_breaks` quoted values may hold them, and each file is read by one task. Turn it off for
+    files that have one row on each line: Spark then splits a large file over many tasks.
     """
-    raw = read_csv_text(spark, path, multi_line=True)
+    raw = read_csv_text(spark, path, multi_line=line_breaks)
     cols = []
     for c in raw.columns:
         if c == "received_at":
@@ -72,7 +73,11 @@ def typed_trips(raw: DataFrame) -> DataFrame:
 
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into (typed good rows, bad rows with `bad_fields`)."""
-    checked = raw.withColumn("bad_fields", failed_fields())
+    return split_judged(raw.withColumn("bad_fields", failed_fields()))
+
+
+def split_judged(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with their `bad_fields`, split into typed good rows and bad ones as they are."""
     good = typed_trips(checked.where(F.size("bad_fields") == 0).drop("bad_fields"))
     bad = checked.where(F.size("bad_fields") > 0)
     return good, bad
@@ -81,18 +86,25 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_trip_records(
     spark: SparkSession, raw: DataFrame, table_path: str, quarantine_path: str, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Validate `raw`, write the typed table and the quarantine, return the typed table as written."""
-    good, bad = validate(raw)
+    """Validate `raw`, write the typed table and the quarantine, return the typed table as written.
+
+    The raw rows are read and judged once; both outputs come from a copy in the shared working folder, which
+    is removed when they are written.
+    """
+    judged = new_run_folder(spark, "judged_trips")
+    raw.withColumn("bad_fields", failed_fields()).write.parquet(judged)
+    good, bad = split_judged(spark.read.parquet(judged))
     good.write.mode(mode).parquet(table_path)
     bad.write.mode(mode).parquet(quarantine_path)
+    remove_run_folder(spark, judged)
     return spark.read.parquet(table_path).select(*[c for c in raw.columns])
 
 
 def load_trip_files(
-    spark: SparkSession, path: str, table_path: str, quarantine_path: str, mode: str = "errorifexists"
+    spark: SparkSession, path: str, table_path: str, quarantine_path: str, mode: str = "errorifexists", line_breaks: bool = True
 ) -> DataFrame:
-    """`load_trip_records` for the raw CSV files under `path`."""
-    return load_trip_records(spark, read_trip_files(spark, path), table_path, quarantine_path, mode)
+    """`load_trip_records` for the raw CSV files under `path`; `line_breaks` as in `read_trip_files`."""
+    return load_trip_records(spark, read_trip_files(spark, path, line_breaks), table_path, quarantine_path, mode)
 
 
 def incremental_trip_load(
@@ -102,6 +114,7 @@ def incremental_trip_load(
     quarantine_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load the trip CSV files that arrived in `landing_path` since the last run.
 
@@ -113,9 +126,10 @@ def incremental_trip_load(
     batch whose write already completed is not written again. Running again
     with no new files changes nothing; a run stopped part way resumes from
     the checkpoint with the same final table as one uninterrupted run.
+    `line_breaks` is as in `read_trip_files`.
     Returns the typed table.
     """
-    raw = read_csv_text_stream(spark, landing_path, TRIP_COLUMNS, max_files_per_trigger)
+    raw = read_csv_text_stream(spark, landing_path, TRIP_COLUMNS, max_files_per_trigger, line_breaks)
     raw = raw.withColumn("received_at", F.try_to_timestamp(F.col("received_at"), F.lit(TIMESTAMP_FORMAT)))
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Folders that this process named for its own runs.
+_run_folders: set[str] = set()
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session.
@@ -43,7 +46,18 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder no earlier run has used, for one run's outputs."""
-    return job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    folder = job_folder(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+    _run_folders.add(folder)
+    return folder
+
+
+def remove_run_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `new_run_folder` named in this run."""
+    if folder not in _run_folders:
+        raise ValueError(f"{folder} was not made in this run")
+    fs, hpath = _located(spark, folder)
+    fs.delete(hpath, True)
+    _run_folders.remove(folder)
 
 
 def _located(spark: SparkSession, path: str):

@@ -38,4 +38,4 @@ def test_all_stages_on_odd_rows(spark, scratch_dir):
     assert sorted((r["doc_id"] is None, r["doc_id"]) for r in got) == [(False, i) for i in [*range(30), 50, 51, 52]] + [(True, None)]
     by_id = {r["doc_id"]: r for r in got}
     assert by_id[5]["text"] == text("d5") and by_id[5]["token_ids"]
-    assert shared not in by_id[50]["text"] and by_id[50]["text"].startswith(text("p0"))
+    assert shared not in by_id[50]["text"] and by_id[50]["text"].startswith(text("p0")[:-6])

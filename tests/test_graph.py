@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,19 +167,19 @@ def test_rank_by_month_equals_each_month_alone(spark):
 
     folder = data_dir("sf0.001")
     got = jobs.zone_rank_by_month(spark, folder).cache()
-    months = sorted(r.month for r in got.select("month").distinct().collect())
-    assert months == list(range(1, 13))
-    sums = {r.month: r.s for r in got.groupBy("month").agg(F.sum("pagerank").alias("s")).collect()}
+    months = sorted(r.month_start for r in got.select("month_start").distinct().collect())
+    assert months[:12] == [datetime.date(2023, m, 1) for m in range(1, 13)]
+    sums = {r.month_start: r.s for r in got.groupBy("month_start").agg(F.sum("pagerank").alias("s")).collect()}
     assert all(s == pytest.approx(265) for s in sums.values())
     trips = jobs.trip_records(spark, folder)
     march = trips.where(F.month(epoch_text_to_date("date")) == 3)
     alone = {r.id: r.pagerank for r in g.pagerank(g.trip_graph(march, jobs.zone_lookup(spark, folder))).collect()}
-    mine = {r.id: r.pagerank for r in got.where(F.col("month") == 3).collect()}
+    mine = {r.id: r.pagerank for r in got.where("month_start = '2023-03-01'").collect()}
     assert mine == pytest.approx(alone, rel=1e-9)
-    first = got.where(F.col("month") == 1).select("previous_pagerank", "rank_change").distinct().collect()
+    first = got.where("month_start = '2023-01-01'").select("previous_pagerank", "rank_change").distinct().collect()
     assert [tuple(r) for r in first] == [(None, None)]
-    feb = {r.id: (r.pagerank, r.previous_pagerank, r.rank_change) for r in got.where(F.col("month") == 2).collect()}
-    jan = {r.id: r.pagerank for r in got.where(F.col("month") == 1).collect()}
+    feb = {r.id: (r.pagerank, r.previous_pagerank, r.rank_change) for r in got.where("month_start = '2023-02-01'").collect()}
+    jan = {r.id: r.pagerank for r in got.where("month_start = '2023-01-01'").collect()}
     for zone, (rank, prev, change) in feb.items():
         assert prev == jan[zone] and change == pytest.approx(rank - prev)
 
