@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import drivers
+from ridelens.plans import driver_habits, drivers
 from ridelens.sources.tables import driver_trips, zone_lookup
 
 
@@ -14,3 +14,15 @@ def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_idle_drop_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return drivers.zone_idle_drop_rate(driver_trips(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def driver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_habits.driver_retention(driver_trips(spark, data_dir))
+
+
+def shared_driver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_habits.shared_driver_accounts(driver_trips(spark, data_dir))
+
+
+def frequent_zone_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    return driver_habits.frequent_zone_chains(driver_trips(spark, data_dir), zone_lookup(spark, data_dir))

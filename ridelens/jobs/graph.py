@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.parsing import epoch_text_to_date
 from ridelens.plans import graph as g
+from ridelens.plans.communities import find_communities
 from ridelens.sources.storage import new_run_folder
 from ridelens.sources.tables import trip_records, zone_lookup
 
@@ -88,6 +89,11 @@ def zone_rank_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(start.alias("month_start"), *[c for c in changes.columns if c != "months"])
 
 
+def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Districts within which trips tend to stay: the community of each zone."""
+    return find_communities(build_graph(spark, data_dir))
+
+
 def zone_graph_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The graph job: build the graph, keep ten triplets and the same-area pairs, rank zones.
 

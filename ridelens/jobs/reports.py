@@ -7,11 +7,14 @@ runs until the caller acts on the result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import reports
+from ridelens.plans import monthly_figures, reports, travel
 from ridelens.plans.enrich import enrich_trips
-from ridelens.sources.tables import trip_records, zone_lookup
+from ridelens.sources.storage import file_version, job_folder
+from ridelens.sources.tables import table_path, trip_records, zone_lookup
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,3 +176,18 @@ def operator_share_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_month_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.closed_month_restatement(enriched(spark, data_dir))
+
+
+def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return travel.zone_travel_times(enriched(spark, data_dir))
+
+
+def monthly_figures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored monthly figures of this data folder, after counting the files that arrived since the last run.
+
+    The figures lie in the session's shared working folder. A single trip file that was replaced starts them anew.
+    """
+    path = table_path(data_dir, "trip_records")
+    tag = hashlib.sha1(f"{path} {file_version(spark, path)}".encode()).hexdigest()[:12]
+    folder = job_folder(spark, "monthly_figures", tag)
+    return monthly_figures.refresh_monthly_figures(trip_records(spark, data_dir), zone_lookup(spark, data_dir), folder)

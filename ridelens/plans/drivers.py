@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ridelens.operators.lookup import fits_broadcast
@@ -19,11 +19,37 @@ from ridelens.operators.measures import count_rows
 ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
-def _day(at: str) -> Column:
+def day_of(at: str) -> Column:
     """Days since the epoch, which never go back while time goes on (local dates may)."""
     return F.floor(F.unix_seconds(at) / 86_400)
 
 
+def _in_day() -> WindowSpec:
+    return Window.partitionBy("driver_id", "day").orderBy("pickup_time")
+
+
+def _with_begins(trips: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Trips that can be placed in time, with `day`, the driver's `latest` dropoff before, and `begin`, set where a shift begins."""
+    trips = trips.where("driver_id IS NOT NULL AND dropoff_time >= pickup_time").withColumn("day", day_of("pickup_time"))
+    days = trips.groupBy("driver_id", "day").agg(F.max("dropoff_time").alias("latest"))
+    earlier = F.max("latest").over(Window.partitionBy("driver_id").orderBy("day").rowsBetween(*ALL_BEFORE))
+    days = days.select("driver_id", "day", earlier.alias("earlier"))
+    latest = F.greatest(F.max("dropoff_time").over(_in_day().rowsBetween(*ALL_BEFORE)), F.col("earlier"))
+    timed = trips.join(days, ["driver_id", "day"]).withColumn("latest", latest)
+    begins = F.col("latest").isNull() | (F.col("pickup_time") > F.col("latest") + F.lit(max_gap))
+    return timed.withColumn("begin", F.when(begins, F.col("pickup_time")))
+
+
+def trips_with_shifts(trips: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
+    """Each trip that belongs to a shift (see `driver_shifts`), with that shift's `shift_start`."""
+    timed = _with_begins(trips, max_gap).withColumn("begin", F.max("begin").over(_in_day()))
+    days = timed.groupBy("driver_id", "day").agg(F.max("begin").alias("last"))
+    before = F.max("last").over(Window.partitionBy("driver_id").orderBy("day").rowsBetween(*ALL_BEFORE))
+    days = days.select("driver_id", "day", before.alias("before"))
+    placed = timed.join(days, ["driver_id", "day"]).withColumn("shift_start", F.coalesce("begin", "before"))
+    return placed.select(*trips.columns, "shift_start")
+
+
 def driver_shifts(trips: DataFrame, max_gap: timedelta = timedelta(hours=6)) -> DataFrame:
     """Each driver's trips split into shifts, with hours worked and pay per hour.
 
@@ -32,22 +58,12 @@ def driver_shifts(trips: DataFrame, max_gap: timedelta = timedelta(hours=6)) ->
     under way, overlaps once. Trips without a driver or one of the two times, or that end
     before they start, are left out. `pay_per_hour` is NULL for a shift without length.
     """
-    trips = trips.where("driver_id IS NOT NULL AND dropoff_time >= pickup_time").select(
-        "driver_id", _day("pickup_time").alias("day"), "pickup_time", "dropoff_time", "driver_total_pay"
-    )
-    days = trips.groupBy("driver_id", "day").agg(F.max("dropoff_time").alias("latest"))
-    earlier = F.max("latest").over(Window.partitionBy("driver_id").orderBy("day").rowsBetween(*ALL_BEFORE))
-    days = days.select("driver_id", "day", earlier.alias("earlier"))
-
-    in_day = Window.partitionBy("driver_id", "day").orderBy("pickup_time")
-    latest = F.greatest(F.max("dropoff_time").over(in_day.rowsBetween(*ALL_BEFORE)), F.col("earlier"))
-    timed = trips.join(days, ["driver_id", "day"]).withColumn("latest", latest)
-    begins = F.col("latest").isNull() | (F.col("pickup_time") > F.col("latest") + F.lit(max_gap))
+    timed = _with_begins(trips.select("driver_id", "pickup_time", "dropoff_time", "driver_total_pay"), max_gap)
     busy = F.unix_micros("dropoff_time") - F.unix_micros(F.greatest("pickup_time", "latest"))
-    timed = timed.withColumn("busy", F.greatest(busy, F.lit(0))).withColumn("begin", F.when(begins, F.col("pickup_time")))
+    timed = timed.withColumn("busy", F.greatest(busy, F.lit(0)))
 
     # Trips of one day that belong to the same shift; without a begin, to one from a day before.
-    parts = timed.withColumn("begin", F.max("begin").over(in_day)).groupBy("driver_id", "day", "begin").agg(
+    parts = timed.withColumn("begin", F.max("begin").over(_in_day())).groupBy("driver_id", "day", "begin").agg(
         F.max("dropoff_time").alias("end"), count_rows().alias("trips"), F.sum("busy").alias("busy"), F.sum("driver_total_pay").alias("pay")
     )
     in_order = Window.partitionBy("driver_id").orderBy("day", F.col("begin").asc_nulls_first())
@@ -69,7 +85,7 @@ def _first_pickups(questions: DataFrame, pickups: DataFrame) -> DataFrame:
     pickup at `at` or later, or if `past` names a trip, the first one after that trip's.
     """
     rows = pickups.select("driver_id", "pickup.at", F.col("pickup.trip_id").alias("past"), "pickup").unionByName(questions, allowMissingColumns=True)
-    rows = rows.withColumn("day", _day("at"))
+    rows = rows.withColumn("day", day_of("at"))
     days = rows.groupBy("driver_id", "day").agg(F.min("pickup").alias("first"))
     later = F.min("first").over(Window.partitionBy("driver_id").orderBy(F.desc("day")).rowsBetween(*ALL_BEFORE))
     days = days.select("driver_id", "day", later.alias("later"))

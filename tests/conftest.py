@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "zone_lookup", "trip_feed")
+TABLES = ("trip_records", "zone_lookup", "trip_feed", "driver_trips")
 
 
 def data_root() -> str:
