@@ -179,20 +179,18 @@ def encode_documents(docs: DataFrame, definition_path: str, text: str = "text",
     name = share_file(docs.sparkSession, definition_path)
     kind = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.string())])
 
-    def encode_batch(encoder: PairEncoder, memory: ChunkMemory, texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], kind)]
-        for begin in range(0, len(texts), 256):
-            ids = list(_ids_of(memory, texts.slice(begin, 256)))
-            decoded = pa.array(map(encoder.decode, ids), pa.string())
-            parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), decoded], fields=list(kind)))
-        return pa.concat_arrays(parts)
+    def encode_some(encoder: PairEncoder, memory: ChunkMemory, texts: pa.Array) -> pa.Array:
+        ids = list(_ids_of(memory, texts))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())], fields=list(kind))
 
     @F.arrow_udf("struct<token_ids:array<int>,decoded:string>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, memory = _encoder(name, remembered)
         try:
             for texts in batches:
-                yield encode_batch(encoder, memory, texts)
+                # Results leave the worker in small parts, as ids and decoded text take more room than the texts.
+                for begin in range(0, len(texts), 256):
+                    yield encode_some(encoder, memory, texts.slice(begin, 256))
         finally:
             # Spark keeps idle workers, and stages that follow need the memory.
             del encoder, memory
