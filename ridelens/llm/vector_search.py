@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _PACKED = "ids binary, vectors binary, width int"
+#: Groups that blocks of vectors are dealt to, to be searched in different tasks.
+GROUPS = 16
 #: Shares of a block that a query reads before it checks the bound again.
 DEPTHS = (1 / 128, 1 / 16)
 
@@ -132,7 +134,10 @@ def top_inner_products(
 
     asked = usable(queries).mapInArrow(_pack(2048), _PACKED).withColumnsRenamed({"ids": "query_ids", "vectors": "queries", "width": "__width"})
     held = usable(vectors).mapInArrow(_pack(block), _PACKED)
-    pairs = held.join(asked, F.col("width") == F.col("__width")).drop("__width")
+    # Vectors mostly have one width, so blocks are dealt to groups, each of which gets all queries.
+    held = held.withColumn("group", F.pmod(F.xxhash64("ids"), F.lit(GROUPS)))
+    asked = asked.withColumn("__group", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))))
+    pairs = held.join(asked, (F.col("width") == F.col("__width")) & (F.col("group") == F.col("__group"))).drop("__width", "group", "__group")
     found = pairs.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
