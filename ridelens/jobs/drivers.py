@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import driver_habits, drivers
+from ridelens.plans import driver_habits, drivers, earnings
 from ridelens.sources.tables import driver_trips, zone_lookup
 
 
@@ -26,3 +26,7 @@ def shared_driver_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_zone_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return driver_habits.frequent_zone_chains(driver_trips(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def earnings_after_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return earnings.earnings_after_dropoff(driver_trips(spark, data_dir), zone_lookup(spark, data_dir))

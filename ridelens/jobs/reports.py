@@ -11,7 +11,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import monthly_figures, reports, travel
+from ridelens.plans import monthly_figures, rebalancing, reports, travel
 from ridelens.plans.enrich import enrich_trips
 from ridelens.sources.storage import file_version, job_folder
 from ridelens.sources.tables import table_path, trip_records, zone_lookup
@@ -182,6 +182,10 @@ def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.zone_travel_times(enriched(spark, data_dir))
 
 
+def driver_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rebalancing.driver_rebalancing_plan(enriched(spark, data_dir))
+
+
 def monthly_figures_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly figures of this data folder, after counting the files that arrived since the last run.
 

@@ -58,6 +58,10 @@ def stream_daily_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_wait(spark, feed(spark, data_dir), feed_store(spark, data_dir))
 
 
+def stream_zone_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.zone_busy_spells(spark, feed(spark, data_dir), zone_lookup(spark, data_dir), feed_store(spark, data_dir))
+
+
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.late_events(spark, feed(spark, data_dir), feed_store(spark, data_dir))
 

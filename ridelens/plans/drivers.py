@@ -96,17 +96,16 @@ def _first_pickups(questions: DataFrame, pickups: DataFrame) -> DataFrame:
     return answered.where("asked IS NOT NULL").select("asked", "next")
 
 
-def zone_idle_drop_rate(trips: DataFrame, zones: DataFrame, small: bool | None = None) -> DataFrame:
-    """Per dropoff zone, how often its driver's next pickup is in another zone.
+def next_trips(trips: DataFrame) -> DataFrame:
+    """Each trip's `asked` (`trip_id`, dropoff `location` and `ended`) with `next`, its driver's next trip: `at`, `trip_id` and `location`.
 
     The next trip is the same driver's first other one picked up at or after this dropoff,
-    however much later; ties go to the lowest `trip_id`. Trips without a next one, or with an
-    unknown zone at either place, do not count.
+    however much later; ties go to the lowest `trip_id`. Without one, `next` is NULL or the trip is left out.
     """
     trips = trips.where("driver_id IS NOT NULL")
     pickup = F.struct(F.col("pickup_time").alias("at"), "trip_id", F.col("pickup_location").alias("location"))
     pickups = trips.where("pickup_time IS NOT NULL").select("driver_id", pickup.alias("pickup"))
-    asked = F.struct("trip_id", F.col("dropoff_location").alias("location")).alias("asked")
+    asked = F.struct("trip_id", F.col("dropoff_location").alias("location"), F.col("dropoff_time").alias("ended")).alias("asked")
     no_trip = F.lit(None).cast("bigint").alias("past")
     ended = trips.where("dropoff_time IS NOT NULL")
     usual = ended.where("pickup_time IS NULL OR pickup_time < dropoff_time")
@@ -119,8 +118,15 @@ def zone_idle_drop_rate(trips: DataFrame, zones: DataFrame, small: bool | None =
     past_itself = odd.select("driver_id", F.col("pickup_time").alias("at"), F.col("trip_id").alias("past"), asked)
     theirs = pickups.join(odd.select("driver_id").distinct(), "driver_id", "left_semi")
     both = _first_pickups(from_end.union(past_itself), theirs).where("next.trip_id <> asked.trip_id")
-    follow = follow.union(both.groupBy("asked").agg(F.min("next").alias("next")))
+    return follow.union(both.groupBy("asked").agg(F.min("next").alias("next")))
+
 
+def zone_idle_drop_rate(trips: DataFrame, zones: DataFrame, small: bool | None = None) -> DataFrame:
+    """Per dropoff zone, how often its driver's next pickup (see `next_trips`) is in another zone.
+
+    Trips without a next one, or with an unknown zone at either place, do not count.
+    """
+    follow = next_trips(trips)
     moves = follow.groupBy(F.col("asked.location").alias("LocationID"), F.col("next.location").alias("to")).agg(count_rows().alias("n"))
     small = fits_broadcast(zones) if small is None else small
     ends = zones.select("LocationID", "Borough", "Zone")

@@ -15,14 +15,19 @@ from ridelens.operators.measures import exact_mean
 from ridelens.sources.storage import work_root
 
 
+def timed_trips(e: DataFrame, *kept: str) -> DataFrame:
+    """Both zones, the `ride` time and the `kept` columns of trips between two different zones that took some time."""
+    timed = e.select(*kept, "pickup_location", "dropoff_location", parse_number("total_ride_time").alias("ride"))
+    return timed.where("ride > 0 AND pickup_location <> dropoff_location")
+
+
 def zone_links(e: DataFrame) -> DataFrame:
     """Mean ride time between two different zones, both directions together: (a, b, seconds), `a` before `b`.
 
     `e` are enriched trips; those without a ride time above 0 are left out.
     """
-    timed = e.select("pickup_location", "dropoff_location", parse_number("total_ride_time").alias("ride"))
     pair = [F.least("pickup_location", "dropoff_location").alias("a"), F.greatest("pickup_location", "dropoff_location").alias("b")]
-    return timed.where("ride > 0 AND pickup_location <> dropoff_location").groupBy(*pair).agg(exact_mean("ride").alias("seconds"))
+    return timed_trips(e).groupBy(*pair).agg(exact_mean("ride").alias("seconds"))
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.operators.lookup import fits_broadcast, lookup
@@ -216,6 +216,33 @@ def daily_wait(
     )
 
 
+def zone_busy_spells(
+    spark: SparkSession, feed: DataFrame, zones: DataFrame, store: FeedStore,
+    gap_seconds: int = 1800, max_delay_seconds: int = MAX_DELAY_SECONDS,
+) -> DataFrame:
+    """Spells in which a zone's pickups follow one another by less than `gap_seconds`; late events left out.
+
+    The stream keeps the first and last pickup and their number for each zone and slot of `gap_seconds`. Pickups
+    of one slot are always in one spell, so spells can be joined up from the slots when the result is
+    read, however late an event closes a gap and however busy a zone is.
+    """
+    run_first_delivery(feed, store)
+    s = _with_closing_time(trips_stream(spark, store), max_delay_seconds)
+    s = lookup(s, zones, "pickup_location", "LocationID", ["LocationID", "Zone"], "__")
+    s = s.withColumn("slot", F.explode(window_starts(gap_seconds, gap_seconds)))
+    key = [F.col("__LocationID").alias("LocationID"), F.col("__Zone").alias("Zone"), "slot"]
+    ends = [F.min("event_time").alias("first"), F.max("event_time").alias("last"), count_rows().alias("trips")]
+    agg = s.groupBy(*key, F.window("closing", "1 day").alias("closed_with")).agg(*ends)
+    parts = latest_state(spark, run_changelog(agg, store, f"zone_busy_spells_{gap_seconds}"), ["LocationID", "Zone", "slot", "closed_with"])
+    slots = parts.groupBy("LocationID", "Zone", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("trips").alias("trips"))
+
+    in_order = Window.partitionBy("LocationID", "Zone").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    slots = slots.withColumn("begin", F.when(F.coalesce(pause >= gap_seconds * MICROS, F.lit(True)), F.col("first")))
+    slots = slots.withColumn("spell_start", F.max("begin").over(in_order))
+    return slots.groupBy("LocationID", "Zone", "spell_start").agg(F.max("last").alias("spell_end"), F.sum("trips").alias("trip_count"))
+
+
 def late_events(
     spark: SparkSession, feed: DataFrame, store: FeedStore, max_delay_seconds: int = MAX_DELAY_SECONDS
 ) -> DataFrame:
