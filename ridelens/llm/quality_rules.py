@@ -2,10 +2,10 @@
 
 Each document is measured and held against plain rules: too short, repeating itself,
 symbol litter, shouting, duplicate lines. Failures are then summed by host. A host's
-failure rate is shrunk towards the rate of all hosts with a beta prior estimated from
+failure rate is shrunk towards that of all documents with a beta prior estimated from
 the hosts themselves, so that a host with few documents is not judged by them alone.
-Documents of hosts that mostly fail must meet stricter limits. A document that breaks
-no rule is kept wherever it comes from.
+The more often a host fails compared with all documents, the stricter are the limits for its
+documents. A document well within the limits is kept wherever it comes from.
 """
 
 from __future__ import annotations
@@ -99,50 +99,60 @@ def _measures(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], list(MEASURES))
 
 
-def _share_above(part: str, whole: str, percent: float) -> Column:
+def _share_above(part: str, whole: str, percent: float | Column) -> Column:
     return F.col(part) * 100 > F.col(whole) * percent
 
 
-def _breaks(limits: Limits, scale: float = 1.0) -> Column:
-    """Whether a document breaks one of the rules on litter, shouting or duplicate lines."""
+def _breaks(limits: Limits, scale: float | Column = 1.0) -> Column:
+    """Whether a document breaks one of the rules on litter, shouting or duplicate lines, with all limits times `scale`."""
     return (
-        _share_above("n_symbols", "n_words", limits.symbols_per_word * scale)
-        | _share_above("n_dup_lines", "n_lines", limits.duplicate_lines * scale)
-        | _share_above("n_upper", "n_letters", limits.upper_case * scale)
+        _share_above("n_symbols", "n_words", scale * limits.symbols_per_word)
+        | _share_above("n_dup_lines", "n_lines", scale * limits.duplicate_lines)
+        | _share_above("n_upper", "n_letters", scale * limits.upper_case)
     )
 
 
 def host_rates(measured: DataFrame, host: str) -> DataFrame:
-    """Documents, failures and shrunken failure rate of each host.
+    """Documents, failures and shrunken `failure_rate` of each host, and the `mean_rate` of all documents.
 
-    `measured` has a boolean column `failed`. The beta prior has the mean and the
-    variance of the hosts' own rates. Hosts are summed on the map side, so a host
+    `measured` has a boolean column `failed`. The beta prior has the rate of all documents as its mean, and
+    the hosts' variance beyond what chance gives hosts of their sizes. Hosts that differ by no more
+    than chance all get the mean. Hosts are summed on the map side, so a host
     with a large share of all documents costs no more than another.
     """
     work_root(measured.sparkSession)
     hosts = measured.groupBy(F.col(host).alias("host")).agg(
         F.count("*").alias("n_docs"), F.count_if("failed").alias("n_failed")
     ).checkpoint()
-    rate = F.col("n_failed") / F.col("n_docs")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean, spread = mean or 0.0, spread or 0.0
-    strength = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread > 0 else 1e6
-    shrunken = (F.col("n_failed") + F.lit(mean * strength)) / (F.col("n_docs") + F.lit(strength))
-    return hosts.withColumn("failure_rate", shrunken)
+    n, failed = F.col("n_docs").cast("double"), F.col("n_failed").cast("double")
+    sums = hosts.agg(F.sum(n), F.sum(failed), F.sum(n * n), F.sum(failed * failed / n), F.count("*")).first()
+    docs, failures, squares, rated, count = (x or 0.0 for x in sums)
+    mean = failures / docs if docs else 0.0
+    # Squared distances from the mean, in units of one document's variance: `count - 1` by chance alone.
+    apart = (rated - docs * mean**2) / (mean * (1 - mean)) if 0 < mean < 1 else 0.0
+    surplus, most = apart - (count - 1), docs - squares / max(docs, 1.0) - (count - 1)
+    if surplus > 0 and most > 0:
+        # The share of the variance that lies between hosts is 1 / (1 + strength) in a beta prior.
+        strength = max(most / surplus - 1, 1.0)
+        rate = (F.col("n_failed") + F.lit(mean * strength)) / (F.col("n_docs") + F.lit(strength))
+    else:
+        rate = F.lit(mean)
+    return hosts.withColumns({"failure_rate": rate, "mean_rate": F.lit(mean)})
 
 
 def judge_documents(
-    docs: DataFrame, host: str = "source", text: str = "text", limits: Limits = Limits(), bad_host_rate: float = 0.5
+    docs: DataFrame, host: str = "source", text: str = "text", limits: Limits = Limits(), least_scale: float = 0.5
 ) -> DataFrame:
-    """`docs` with the measures, `base_failed`, `strict_host` and `kept`.
+    """`docs` with the measures, `base_failed`, `limit_scale`, `strict_host` and `kept`.
 
     `base_failed`: fewer than `limits.min_words` words, or more than
-    `limits.repeat_words` percent of them repeated. `strict_host`: the host's shrunken
-    failure rate is above `bad_host_rate`; its documents must stay under 0.7 times the limits.
+    `limits.repeat_words` percent of them repeated. `limit_scale`: what the other limits are multiplied by
+    for the document's host. It is 1 for hosts that fail no more often than documents do in general, 1/2 for those that
+    fail twice as often, and so on down to `least_scale`. `strict_host`: it is below 1.
     Null and empty texts have no words and fail. Documents without a host are
     judged as one host. Columns of those names that `docs` already has are replaced.
     """
-    added = (*MEASURES, "base_failed", "strict_host", "kept")
+    added = (*MEASURES, "base_failed", "limit_scale", "strict_host", "kept")
     row = docs.drop(*added).withColumn("__m", tidy_udf(_measures, MEASURE_TYPE)(F.col(text)))
     row = row.withColumns({m: F.col("__m")[m] for m in MEASURES}).drop("__m")
     row = row.withColumn(
@@ -150,10 +160,10 @@ def judge_documents(
         (F.col("n_words") < limits.min_words) | _share_above("n_repeat_words", "n_words", limits.repeat_words),
     )
     rates = host_rates(row.select(host, (F.col("base_failed") | _breaks(limits)).alias("failed")), host)
-    strict = rates.filter(F.col("failure_rate") > bad_host_rate).select(F.col("host").alias("__host"), F.lit(True).alias("strict_host"))
+    scale = F.greatest(F.col("mean_rate") / F.col("failure_rate"), F.lit(least_scale))
+    strict = rates.filter("failure_rate > mean_rate").select(F.col("host").alias("__host"), scale.alias("limit_scale"))
     if fits_broadcast(strict):
         strict = F.broadcast(strict)
     row = row.join(strict, F.col(host).eqNullSafe(F.col("__host")), "left").drop("__host")
-    row = row.withColumn("strict_host", F.coalesce("strict_host", F.lit(False)))
-    broken = F.when(F.col("strict_host"), _breaks(limits, 0.7)).otherwise(_breaks(limits))
-    return row.withColumn("kept", ~F.col("base_failed") & ~broken)
+    row = row.withColumn("limit_scale", F.coalesce("limit_scale", F.lit(1.0))).withColumn("strict_host", F.col("limit_scale") < 1)
+    return row.withColumn("kept", ~F.col("base_failed") & ~_breaks(limits, F.col("limit_scale")))

@@ -200,6 +200,41 @@ def test_quality_keeps_clean_documents_of_bad_hosts(spark):
     assert got[12][0] and got[13] == (True, True, False, 120) and got[14][0]
 
 
+def plain_measures(text: str | None) -> tuple:
+    """The measures of a document, counted word by word and line by line."""
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+    repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    copies = sum(line in lines[:i] for i, line in enumerate(lines))
+    return len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), copies, len(repeated)
+
+
+def test_quality_measures_equal_plain_counts(spark):
+    rng = random.Random(9)
+    pieces = ["a", "b", "Straße", "x#y", "\u00a0", "\u2028", "日本", "***", " ", "  ", "\n", "\n", "\r\n", "\t", "\x0b", "a b a", "🙂"]
+    texts = [None, "", " ", "\n\n", "a", *["".join(rng.choice(pieces) + rng.choice(["", " "]) for _ in range(rng.randrange(1, 90))) for _ in range(150)]]
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    got = by_id(judge_documents(spark.createDataFrame(rows, SCHEMA)), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert got == {i: plain_measures(t) for i, t in enumerate(texts)}
+
+
+def test_limits_follow_the_failures_of_a_host(spark):
+    def text(i: int, symbols: int) -> str:
+        return " ".join(f"w{i}x{k}" + "#" * (k < symbols) for k in range(100))
+
+    # Of 40 documents each, four hosts fail with 4 and one with 16. 20 symbols in 100 words are allowed.
+    rows = [(100 * h + i, text(i, 90 if i < (16 if h == 4 else 4) else 0), f"host{h}", None) for h in range(5) for i in range(40)]
+    rows += [(900 + h, text(h, 15), f"host{h}", None) for h in range(5)] + [(950, text(1, 5), "host4", None), (960, text(1, 15), "new", None)]
+    got = by_id(judge_documents(spark.createDataFrame(rows, SCHEMA)), "kept", "limit_scale")
+    assert [got[900 + h][0] for h in range(5)] == [True] * 4 + [False]
+    assert got[950][0] and got[960][0] and 0.5 <= got[950][1] < 0.75
+    # Hosts that differ by chance alone are treated alike.
+    alike = [(100 * h + i, text(i, 90 if i < 4 + h % 2 else 0), f"host{h}", None) for h in range(5) for i in range(40)]
+    assert {x for _, x in by_id(judge_documents(spark.createDataFrame(alike, SCHEMA)), "kept", "limit_scale").values()} == {1.0}
+
+
 def test_toxicity_separates_held_out_documents(spark):
     rng = random.Random(3)
     # Made-up insult for the test.
