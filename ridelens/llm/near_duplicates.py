@@ -5,10 +5,11 @@ A document is the set of its five-word shingles. Sketches of these sets (see
 Candidates are confirmed on their full sets, in two steps that avoid all pairs of a large
 group:
 
-1. In each band's bucket every document is compared with the bucket's first one. That joins
-   most groups.
+1. Every document is compared with one other, the smallest of the first documents of its
+   buckets. That joins most groups.
 2. Buckets that still hold several groups are searched in full, but only across groups
-   and in blocks of bounded size. Sketches rule out pairs that are clearly too different.
+   and in blocks of bounded size. Sketches rule out pairs that are clearly too different, and
+   the full sets of the others are compared on the spot, so that only links leave a block.
 
 With 50 bands of 5 bins a link of the least similarity shares no bucket in about one of a
 million cases.
@@ -40,8 +41,9 @@ BINS = 400
 LEAST_AGREEMENT = 0.645
 #: Characters of text pairs that are compared at once.
 PAIR_CHARS = 1_000_000
-#: Members of a bucket that are compared at once.
+#: Members of a bucket, and shingles of them, that are compared at once.
 BLOCK = 1024
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,39 +132,56 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(tidy_udf(_similar, "boolean")("text_a", "text_b")).select("a", "b")
 
 
-@tidy
-def _across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between different groups of a bucket, from rows sorted by bucket and block pair.
+def _links_across(rows: list[tuple]) -> pa.RecordBatch:
+    """Links between different groups of a block pair, no more than it takes to join these groups.
 
-    A pair comes only from the first bucket it shares. The keys of all bands tell which one that
+    A pair is only compared in the first bucket it shares. The keys of all bands tell which one that
     is; codes can agree by chance in a band whose buckets differ.
     """
-    columns = ["band", "bucket", "low", "high", "block", "id", "component", "codes"]
+    band, _, low, high = rows[0][:4]
+    blocks, ids, groups = (np.array([r[k] for r in rows]) for k in (4, 5, 6))
+    codes = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), BINS)
+    keys = np.stack([r[8] for r in rows])
+    edges = np.cumsum([0, *(len(r[9]) for r in rows)])
+    sizes = np.diff(edges)
+    # Numbered shingles, so that a table of flags tells which ones a document has.
+    numbers = np.unique(np.concatenate([r[9] for r in rows]), return_inverse=True)[1]
+    sets = [numbers[a:b] for a, b in zip(edges, edges[1:])]
+    mine = np.zeros(len(numbers), bool)
+    found = []
+    for i in range(len(rows)) if low == high else np.flatnonzero(blocks == low):
+        others = np.flatnonzero((groups != groups[i]) & ((ids > ids[i]) if low == high else (blocks == high)))
+        others = others[(codes[others] == codes[i]).mean(axis=1) >= LEAST_AGREEMENT]
+        others = others[(keys[others] == keys[i]).argmax(axis=1) == band]
+        if not len(others):
+            continue
+        mine[sets[i]] = True
+        common = np.array([np.count_nonzero(mine[sets[j]]) for j in others])
+        mine[sets[i]] = False
+        for j in others[100 * common >= SIMILARITY_PERCENT * (sizes[i] + sizes[others] - common)]:
+            if groups[j] != groups[i]:
+                found.append((ids[i], ids[j]))
+                groups[groups == groups[j]] = groups[i]
+    left, right = zip(*found) if found else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
-    def pairs(rows: list[tuple]) -> pa.RecordBatch:
-        band, _, low, high = rows[0][:4]
-        blocks, ids, groups = (np.array([r[k] for r in rows]) for k in (4, 5, 6))
-        codes = np.frombuffer(b"".join(r[7] for r in rows), np.uint8).reshape(len(rows), BINS)
-        keys = np.stack([r[8] for r in rows])
-        found = [(ids[:0], ids[:0])]
-        for i in range(len(rows)) if low == high else np.flatnonzero(blocks == low):
-            others = np.flatnonzero((groups != groups[i]) & ((ids > ids[i]) if low == high else (blocks == high)))
-            if len(others):
-                likely = others[(codes[others] == codes[i]).mean(axis=1) >= LEAST_AGREEMENT]
-                first = ids[likely[(keys[likely] == keys[i]).argmax(axis=1) == band]]
-                found.append((np.minimum(first, ids[i]), np.maximum(first, ids[i])))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["a", "b"])
 
+@tidy
+def _across_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between different groups of a bucket, from rows sorted by bucket and block pair."""
+    columns = ["band", "bucket", "low", "high", "block", "id", "component", "codes"]
     held: list[tuple] = []
-    for batch in batches:
+    for batch in small_batches(batches):
         keys = batch.column("bands").flatten().to_numpy().reshape(-1, BANDS)
-        for row in zip(*(batch.column(c).to_pylist() for c in columns), keys):
+        elements, owners = shingle_sets(batch.column("text").to_pylist())
+        sets = np.split(elements, np.searchsorted(owners, np.arange(1, len(batch))))
+        for row in zip(*(batch.column(c).to_pylist() for c in columns), keys, sets):
             if held and held[0][:4] != row[:4]:
-                yield pairs(held)
+                yield _links_across(held)
                 held = []
             held.append(row)
     if held:
-        yield pairs(held)
+        yield _links_across(held)
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -182,24 +201,32 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     alike = sketched.filter("n_shingles > 0").groupBy("n_shingles", "sum_1", "sum_2").agg(F.min("id").alias("first"))
     same = sketched.join(alike, ["n_shingles", "sum_1", "sum_2"]).select("id", "first")
     firsts = alike.select(F.col("first").alias("id")).distinct()
-    members = sketched.join(firsts, "id", "left_semi").select("id", F.posexplode("bands").alias("band", "bucket"))
+    members = sketched.join(firsts, "id", "left_semi").select("id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
 
     heads = members.groupBy("band", "bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).filter("a <> last")
-    shared = members.join(heads, ["band", "bucket"]).select("band", "bucket", "id", "a").checkpoint()
-    near = _confirm(shared.filter("id <> a").select("a", F.col("id").alias("b")).distinct(), texts).checkpoint()
+    shared = members.join(heads, ["band", "bucket"]).select("band", "bucket", "id", "n_shingles", "a").checkpoint()
+    near = _confirm(shared.filter("id <> a").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")), texts).checkpoint()
     groups = connected_components(near)
 
-    placed = shared.join(groups, shared.id == groups.node, "left").select("band", "bucket", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band", "bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    component = F.coalesce("component", "id").alias("component")
+    placed = shared.join(groups, shared.id == groups.node, "left").select("band", "bucket", "id", "n_shingles", component)
+    size = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES).alias("size")
+    mixed = placed.groupBy("band", "bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), size)
+    blocks = F.ceil("size").cast("int")
     mixed = mixed.filter("least <> most").select("band", "bucket", blocks.alias("blocks"))
     # Each pair of blocks of a bucket meets once; a bucket of usual size is a single block.
     split = placed.join(mixed, ["band", "bucket"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     split = split.select("band", "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "component")
     meeting = ["band", "bucket", "low", "high"]
-    split = split.join(sketched.select("id", "codes", "bands").dropDuplicates(["id"]), "id").repartition(*meeting).sortWithinPartitions(*meeting)
-    further = _confirm(split.mapInArrow(_across_groups, "a long, b long").distinct(), texts)
+    split = split.checkpoint()
+    ids = split.select("id").distinct()
+    ids = F.broadcast(ids) if fits_broadcast(ids) else ids
+    # A repeated id has one text and one sketch, whichever they are.
+    needed = sketched.select("id", "codes", "bands").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    needed = needed.join(texts.join(ids, "id", "left_semi").dropDuplicates(["id"]), "id")
+    split = split.join(needed, "id").repartition(*meeting).sortWithinPartitions(*meeting)
+    further = split.mapInArrow(_across_groups, "a long, b long")
 
     links = near.union(further).union(same.select(F.col("first").alias("a"), F.col("id").alias("b")))
     groups = connected_components(links)

@@ -151,10 +151,22 @@ def test_a_pair_is_found_in_the_first_bucket_it_shares():
     keys = [[100 * i + band if band < 7 else band for band in range(near_duplicates.BANDS)] for i in (1, 2)]
     for band, want in ((7, {"a": [1], "b": [2]}), (8, {"a": [], "b": []})):
         columns = {"band": [band] * 2, "bucket": [band] * 2, "low": [0, 0], "high": [0, 0], "block": [0, 0], "id": [1, 2], "component": [1, 2]}
-        batch = pa.RecordBatch.from_pydict(columns | {"codes": [bytes(near_duplicates.BINS)] * 2, "bands": keys})
+        batch = pa.RecordBatch.from_pydict(columns | {"codes": [bytes(near_duplicates.BINS)] * 2, "bands": keys, "text": ["same words"] * 2})
         assert pa.Table.from_batches(near_duplicates._across_groups([batch])).to_pydict() == want
 
 
+def test_only_links_that_join_groups_leave_a_bucket():
+    # Two groups of near copies and a third text that shares half of its words with them; all sketches agree.
+    copies = " ".join(f"w{i}" for i in range(60))
+    apart = " ".join(f"w{i}" if i < 30 else f"v{i}" for i in range(60))
+    n = 40
+    rows = {"band": [0] * 3 * n, "bucket": [0] * 3 * n, "low": [0] * 3 * n, "high": [0] * 3 * n, "block": [0] * 3 * n}
+    rows |= {"id": list(range(3 * n)), "component": [0] * n + [n] * n + [2 * n] * n, "codes": [bytes(near_duplicates.BINS)] * 3 * n}
+    rows |= {"bands": [[0] * near_duplicates.BANDS] * 3 * n, "text": [copies] * 2 * n + [apart] * n}
+    found = pa.Table.from_batches(near_duplicates._across_groups([pa.RecordBatch.from_pydict(rows)])).to_pydict()
+    assert found == {"a": [0], "b": [n]}
+
+
 def test_one_row_stays_of_repeated_and_missing_ids(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
     rows = [(1, one), (1, one), (1, None), (None, one), (None, two), (None, two), (2, three), (3, three), (3, three)]
