@@ -101,8 +101,12 @@ def unknown_location_keys(
 
 
 def dedup_trip_records(trips: DataFrame) -> DataFrame:
-    """One copy of each distinct row; every column compared, NULLs equal."""
-    return trips.dropDuplicates()
+    """One copy of each distinct row; every column compared, NULLs equal.
+
+    Equal rows are brought together first. Most rows occur once, so looking for repeats in each part of the
+    input before that would fill a task's memory with rows and leave almost as many to move.
+    """
+    return trips.repartition(*trips.columns).dropDuplicates()
 
 
 def late_trip_rows(trips: DataFrame, max_days: int = 7) -> DataFrame:
