@@ -12,9 +12,11 @@ import html
 import json
 import re
 import zlib
-from collections import Counter, deque
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +39,6 @@ VOID = frozenset("br hr img input meta link source wbr area base col embed param
 NEVER_CONTENT = frozenset("nav aside footer form dialog menu".split())
 #: Containers nested deeper than this belong to the one at this depth, as in browsers, which have such a limit too.
 MOST_DEPTH = 100
-#: Pairs of neighbouring containers that are aligned in the best way; longer lists are matched in order.
-MOST_ALIGNED = 250_000
 #: Words of a text that is taken for an article if it is the same everywhere and little else is there.
 ARTICLE_WORDS = 40
 #: Words that turn a mark in the same name into its opposite, or into a trait of what surrounds it.
@@ -187,42 +187,94 @@ class Page:
         return "\n\n".join(t for _, t in (articles if most else shown) if t)
 
 
-def _matched_in_order(left: list, right: list) -> tuple[int, list[tuple[list, list]]]:
-    """Like `tree_matching`, but the first child of a label is matched with the first one, and so on."""
-    waiting: dict[str, deque] = {}
-    for child in right[2]:
-        waiting.setdefault(child[0], deque()).append(child)
-    size, pairs = 1, [(left, right)]
-    for child in left[2]:
-        if waiting.get(child[0]):
-            more, found = tree_matching(child, waiting[child[0]].popleft())
-            size += more
-            pairs += found
-    return size, pairs
+class _Shapes:
+    """Numbers for the shapes of trees, that is their labels without texts. Each pair of shapes is compared once."""
+
+    def __init__(self):
+        self._numbers: dict[tuple[str, tuple[int, ...]], int] = {}
+        self._shapes: list[tuple[str, tuple[int, ...], int]] = []
+        self._shared: dict[tuple[int, int], int] = {}
+        self._known: dict[int, int] = {}
+
+    def of(self, tree: list) -> int:
+        """The number of a tree's shape. The tree must live as long as this object."""
+        if id(tree) not in self._known:
+            shape = (tree[0], tuple(map(self.of, tree[2])))
+            if shape not in self._numbers:
+                self._numbers[shape] = len(self._shapes)
+                self._shapes.append((*shape, 1 + sum(self._shapes[c][2] for c in shape[1])))
+            self._known[id(tree)] = self._numbers[shape]
+        return self._known[id(tree)]
+
+    def shared(self, left: int, right: int) -> int:
+        """Largest number of nodes that trees of two shapes share top down."""
+        (label, mine, size), (other, others, _) = self._shapes[left], self._shapes[right]
+        if left == right or label != other:
+            return size if left == right else 0
+        if (left, right) not in self._shared:
+            same = _equal_start(mine, others)
+            best = np.zeros(len(others) - same + 1, np.int64)
+            for best in self._rows(mine[same:], others[same:], best):
+                pass
+            self._shared[left, right] = 1 + sum(self._shapes[c][2] for c in mine[:same]) + int(best[-1])
+        return self._shared[left, right]
+
+    def _rows(self, left: Sequence[int], right: Sequence[int], best: np.ndarray) -> Iterator[np.ndarray]:
+        """For each further tree on the left, the most nodes shared with the first 0, 1, ... trees on the right."""
+        kinds, places = np.unique(np.array(right, np.int64), return_inverse=True)
+        for tree in left:
+            gain = np.array([self.shared(tree, k) for k in kinds.tolist()], np.int64)[places]
+            best = np.append(0, np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gain)))
+            yield best
+
+    def aligned(self, left: Sequence[int], right: Sequence[int]) -> Iterator[tuple[int, int]]:
+        """Places of the trees matched in the best alignment of two lists, from the end.
+
+        Only some rows of the table are kept, and those between them are computed again on the way back, so that memory
+        stays small for long lists.
+        """
+        same = _equal_start(left, right)  # equal trees at the start always match
+        i, j = len(left) - same, len(right) - same
+        if i and j:
+            left, right, step = left[same:], right[same:], isqrt(i) + 1
+            best = np.zeros(j + 1, np.int64)
+            kept = [best]
+            for n, best in enumerate(self._rows(left, right, best), 1):
+                if n % step == 0:
+                    kept.append(best)
+            start = len(left)
+            while i and j:
+                if i <= start:
+                    start = (i - 1) // step * step
+                    rows = [kept[start // step], *self._rows(left[start:i], right, kept[start // step])]
+                here, above = rows[i - start], rows[i - start - 1]
+                if here[j] == above[j]:
+                    i -= 1
+                elif here[j] == here[j - 1]:
+                    j -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    yield same + i, same + j
+        yield from ((n, n) for n in reversed(range(same)))
+
+
+def _equal_start(left: Sequence[int], right: Sequence[int]) -> int:
+    """How many first items two lists have in common."""
+    return next((n for n, (a, b) in enumerate(zip(left, right)) if a != b), min(len(left), len(right)))
 
 
 def tree_matching(left: list, right: list) -> tuple[int, list[tuple[list, list]]]:
     """Largest number of nodes that two ordered trees share top down, and the matched pairs."""
     if left[0] != right[0]:
         return 0, []
-    rows, columns = len(left[2]), len(right[2])
-    if rows * columns > MOST_ALIGNED:
-        return _matched_in_order(left, right)
-    found = {(i, j): tree_matching(a, b) for i, a in enumerate(left[2]) for j, b in enumerate(right[2]) if a[0] == b[0]}
-    best = [[0] * (columns + 1) for _ in range(rows + 1)]
-    for i in range(rows):
-        for j in range(columns):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + found.get((i, j), (0,))[0])
-    pairs, i, j = [(left, right)], rows, columns
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs += found[i, j][1]
-    return best[rows][columns] + 1, pairs
+    shapes = _Shapes()
+    pairs, waiting = [], [(left, right)]
+    while waiting:
+        mine, other = waiting.pop()
+        pairs.append((mine, other))
+        places = shapes.aligned([shapes.of(c) for c in mine[2]], [shapes.of(c) for c in other[2]])
+        waiting += reversed([(mine[2][i], other[2][j]) for i, j in places])
+    return len(pairs), pairs
 
 
 def host_templates(pages: DataFrame, least_pages: int = 3, least_share: float = 0.9) -> DataFrame:

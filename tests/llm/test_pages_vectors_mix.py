@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+from ridelens.llm import page_text
 from ridelens.llm.page_text import Page, extract_main_text
 from ridelens.llm.source_mix import block_schedule, mix_sources, source_targets
 from ridelens.llm.vector_search import top_inner_products
@@ -118,3 +119,11 @@ def test_sources_stay_within_one_block_of_their_target(spark):
         assert all(r["slot"] > last for r in mixed if r["source"] not in target)
     assert mix_sources(docs, {}).filter("slot IS NOT NULL").count() == len(rows)
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_long_lists_of_containers_are_aligned_in_the_best_way():
+    # One more container at the start of a page must not shift the others against those of the reference page.
+    children = [["div", 1, [[f"inner{i}", 1, []]]] for i in range(600)]
+    size, pairs = page_text.tree_matching(["body", 0, children], ["body", 0, [["div", 2, [["new", 2, []]]], *children]])
+    assert size == len(pairs) == 1 + 2 * 600
+    assert all(a is b for a, b in pairs[1:])
