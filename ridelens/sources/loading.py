@@ -141,12 +141,14 @@ def incremental_trip_load(
     raw = raw.withColumn("received_at", F.try_to_timestamp(F.col("received_at"), F.lit(TIMESTAMP_FORMAT)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        good, bad = validate(batch)
+        judged = new_run_folder(spark, "judged_trips")
+        judged_trips(batch).write.parquet(judged)
+        rows = spark.read.parquet(judged)
+        good, bad = split_judged(rows)
         write_batch(good, table_path, batch_id)
         write_batch(bad, quarantine_path, batch_id)
-        write_batch(batch.select("source_file").distinct(), f"{table_path}/{LOADED_FILES}", batch_id)
-        batch.unpersist()
+        write_batch(rows.select("source_file").distinct(), f"{table_path}/{LOADED_FILES}", batch_id)
+        remove_run_folder(spark, judged)
 
     query = (
         raw.writeStream.foreachBatch(write)
