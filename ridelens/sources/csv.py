@@ -11,7 +11,7 @@ configured on the cluster through `spark.hadoop.fs.s3a.*` settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Stands for a quoted empty field while reading, so it is told apart from an
@@ -51,6 +51,28 @@ def read_csv_text(spark: SparkSession, path: str | list[str], multi_line: bool =
     return _restore_empty(_text_reader(spark.read, multi_line).csv(path))
 
 
+def _no_row_of_its_own() -> Column:
+    """Whether a line of text may be part of a longer row, or be read in another way than within its file."""
+    quoted = r'(?<![^,"])"[^"]*+"(?![^,"\r])'
+    rest = F.regexp_replace("value", quoted, "")
+    return rest.contains('"') | F.col("value").rlike(r"\r[^\n]|^[\x00-\x20]+\z")
+
+
+def read_csv_rows(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Like `read_csv_text` with `multi_line`, but only files with line breaks inside values are read by one task each.
+
+    The lines are looked through first. Files in which each one is a row are split over many tasks.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    files = [row[0] for row in lines.filter(_no_row_of_its_own()).select("_metadata.file_path").distinct().collect()]
+    whole = _text_reader(spark.read, True).csv(path)
+    split = _text_reader(spark.read, False).schema(whole.schema).csv(path)
+    if files:
+        among = F.col("_metadata.file_path").isin(files)
+        split = split.filter(~among).union(whole.filter(among))
+    return _restore_empty(split)
+
+
 def read_csv_text_stream(
     spark: SparkSession, path: str, columns, max_files_per_trigger: int | None = None, multi_line: bool = True
 ):

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ridelens.functions.parsing import MONEY_TYPE, epoch_text_to_date, parse_number
 from ridelens.plans.quality import CHECKED_FIELDS
 from ridelens.sources.batches import read_batches, write_batch
-from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_text, read_csv_text_stream
+from ridelens.sources.csv import TIMESTAMP_FORMAT, read_csv_rows, read_csv_text, read_csv_text_stream
 from ridelens.sources.storage import new_run_folder, remove_run_folder
 from ridelens.sources.tables import TRIP_COLUMNS
 
@@ -45,10 +45,10 @@ TYPED_SCHEMA = T.StructType(
 def read_trip_files(spark: SparkSession, path: str | list[str], line_breaks: bool = True) -> DataFrame:
     """Raw trip CSV files with a header: every field text, `received_at` a timestamp.
 
-    With `line_breaks` quoted values may hold them, and each file is read by one task. Turn it off for
-    files that have one row on each line: Spark then splits a large file over many tasks.
+    With `line_breaks` quoted values may hold them. Files that have some are read by one task each, others are
+    split over many. Turn it off for files that have one row on each line, which saves looking through them first.
     """
-    raw = read_csv_text(spark, path, multi_line=line_breaks)
+    raw = read_csv_rows(spark, path) if line_breaks else read_csv_text(spark, path)
     cols = []
     for c in raw.columns:
         if c == "received_at":

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ridelens.jobs import drivers, reports, streams
 from ridelens.plans import reports as plans
 from ridelens.plans.enrich import enrich_trips
-from ridelens.sources.csv import csv_roundtrip, write_csv
+from ridelens.sources.csv import csv_roundtrip, read_csv_text, write_csv
 from ridelens.sources.loading import incremental_trip_load, load_trip_files, loaded_files, read_trip_files
 from ridelens.sources.storage import finished_folders, path_exists, remove_run_folder
 from ridelens.sources.tables import TRIP_COLUMNS, trip_records, zone_lookup
@@ -36,7 +36,7 @@ def small_splits(spark):
 def test_a_file_with_one_row_per_line_is_read_by_many_tasks(spark, scratch_dir, small_splits):
     write_csv(raw_trips(spark, 3000), f"{scratch_dir}/raw", single_file=True)
     whole, split = (read_trip_files(spark, f"{scratch_dir}/raw", breaks) for breaks in (True, False))
-    assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 5
+    assert whole.rdd.getNumPartitions() > 5 and split.rdd.getNumPartitions() > 5
     assert split.exceptAll(whole).isEmpty() and split.count() == whole.count() == 3000
     for breaks in (True, False):
         out = f"{scratch_dir}/{breaks}"
@@ -51,6 +51,15 @@ def test_values_with_line_breaks_need_whole_files(spark, scratch_dir, small_spli
     assert {r["business"] for r in read_trip_files(spark, f"{scratch_dir}/raw").select("business").collect()} == {"Ub\ner, \"x\""}
 
 
+def test_files_with_and_without_line_breaks_are_read_together(spark, scratch_dir, small_splits):
+    names = ["Ub\ner, \"x\"", "a, \"b\"", "Uber", "c\rd"]
+    for name in names:
+        write_csv(raw_trips(spark, 400, name), f"{scratch_dir}/raw", mode="append")
+    read = read_trip_files(spark, f"{scratch_dir}/raw").groupBy("business").count().collect()
+    whole = read_csv_text(spark, f"{scratch_dir}/raw", multi_line=True).groupBy("business").count().collect()
+    assert sorted(read) == sorted(whole) and {r["business"] for r in read} >= set(names[:3])
+
+
 def test_only_folders_of_this_run_are_removed(spark, scratch_dir):
     with pytest.raises(ValueError):
         remove_run_folder(spark, scratch_dir)
