@@ -8,7 +8,8 @@ each worker remembers the result of those it has seen.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 _TWO_SPACES = re.compile(r"\s\s")
 _BOUNDARY = re.compile(r"(?<=\S)(?= \S)")
@@ -27,26 +28,24 @@ def chunks_of(text: str) -> list[str]:
     return [head, *[" " + part for part in rest]]
 
 
-class ChunkMemory:
-    """Results by chunk, none of them None; computes missing ones in batches.
+class ChunkMemory(dict):
+    """Results by chunk; a chunk that is not known yet is computed when it is asked for.
 
     When it is full, the half seen last is dropped: common chunks turn up early.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable], most: int):
+    def __init__(self, compute: Callable[[str], Any], most: int):
+        super().__init__()
         self._compute = compute
         self._most = most
-        self._known: dict = {}
 
-    def of(self, chunks: list[str]) -> list:
+    def __missing__(self, chunk: str) -> Any:
+        if len(self) >= self._most:
+            for late in list(self)[self._most // 2 :]:
+                del self[late]
+        result = self[chunk] = self._compute(chunk)
+        return result
+
+    def of(self, chunks: Iterable[str]) -> Iterator:
         """The result of each chunk, in order."""
-        known = self._known
-        found = list(map(known.get, chunks))
-        if None in found:
-            missing = list({c for c, f in zip(chunks, found) if f is None})
-            known.update(zip(missing, self._compute(missing)))
-            found = list(map(known.__getitem__, chunks))
-        if len(known) > self._most:
-            for chunk in list(known)[self._most // 2 :]:
-                del known[chunk]
-        return found
+        return map(self.__getitem__, chunks)

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -158,10 +158,7 @@ def _encoder(definition_name: str, remembered: int) -> tuple[PairEncoder, ChunkM
         encoder = PairEncoder(json.load(file))
     give_back_memory()
 
-    def compute(chunks: Sequence[str]) -> Iterator[tuple[int, ...]]:
-        return (tuple(encoder.encode(chunk)) for chunk in chunks)
-
-    return encoder, ChunkMemory(compute, remembered)
+    return encoder, ChunkMemory(lambda chunk: tuple(encoder.encode(chunk)), remembered)
 
 
 def _ids_of(memory: ChunkMemory, texts: pa.Array) -> Iterator[list[int]]:

@@ -1,13 +1,11 @@
 """Token counts of documents, without keeping the tokens.
 
-Texts go to the tokenizer in Arrow batches that only return lengths. Long texts are
-split at safe boundaries (see `chunks`), new chunks are encoded in batches of about
-the same number of bytes, and a text's count is the sum over its chunks.
+Texts are split at safe boundaries (see `chunks`), and a text's count is the sum over
+its chunks. The tokenizer only sees chunks that are new to the worker.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.chunks import ChunkMemory, chunks_of
 
-BATCH_BYTES = 1 << 18
 #: Chunks that each Python worker remembers: about 170 MB.
 REMEMBERED_CHUNKS = 1_000_000
 
@@ -29,19 +26,6 @@ def share_file(spark, path: str) -> str:
     return name
 
 
-def _balanced(chunks: list[str]) -> Iterator[list[str]]:
-    """Runs of chunks that hold about `BATCH_BYTES` each."""
-    batch, held = [], 0
-    for chunk in chunks:
-        batch.append(chunk)
-        held += len(chunk)
-        if held >= BATCH_BYTES:
-            yield batch
-            batch, held = [], 0
-    if batch:
-        yield batch
-
-
 @lru_cache(maxsize=2)
 def _lengths(tokenizer_name: str) -> ChunkMemory:
     from tokenizers import Tokenizer
@@ -50,11 +34,8 @@ def _lengths(tokenizer_name: str) -> ChunkMemory:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def compute(chunks: list[str]) -> Iterator[int]:
-        for batch in _balanced(chunks):
-            yield from map(len, tokenizer.encode_batch_fast(batch, add_special_tokens=False))
-
-    return ChunkMemory(compute, REMEMBERED_CHUNKS)
+    # One chunk at a time: the library's batches start threads of their own, and a task has one core.
+    return ChunkMemory(lambda chunk: len(tokenizer.encode(chunk, add_special_tokens=False)), REMEMBERED_CHUNKS)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, text: str = "text") -> DataFrame:

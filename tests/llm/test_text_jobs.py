@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,14 +14,15 @@ import pyarrow as pa
 import pytest
 
 from ridelens.llm.byte_repeats import cut_repeated_text, remove_repeated_bytes
+from ridelens.llm.chunks import ChunkMemory
 from ridelens.llm.components import connected_components
 from ridelens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from ridelens.llm.pair_encoding import encode_documents, encoding_digests
 from ridelens.llm.quality_rules import judge_documents
-from ridelens.llm.token_counts import count_tokens
+from ridelens.llm.token_counts import count_tokens, share_file
 from ridelens.llm.toxicity import Grammar, learn_grammar, score_toxicity
 from ridelens.llm.word_repeats import remove_repeated_passages
-from ridelens.llm import byte_repeats, near_duplicates, repeats
+from ridelens.llm import byte_repeats, near_duplicates, repeats, token_counts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -202,6 +204,25 @@ def test_token_counts_equal_the_library(docs, texts):
     assert by_id(count_tokens(docs, tokenizer("byte_bpe_50k.json")), "n_bytes", "n_tokens", "over_limit") == want
 
 
+def test_counting_tokens_keeps_to_the_core_of_its_task(spark):
+    lengths = token_counts._lengths(share_file(spark, tokenizer("byte_bpe_50k.json")))
+    chunks = [f" made{i}up" for i in range(50_000)]
+    everywhere, here = time.process_time(), time.thread_time()
+    assert sum(lengths.of(chunks)) >= len(chunks)
+    everywhere, here = time.process_time() - everywhere, time.thread_time() - here
+    assert here > 0.8 * everywhere
+
+
+def test_remembered_chunks_stay_within_their_number():
+    asked = []
+    memory = ChunkMemory(lambda chunk: asked.append(chunk) or len(chunk), 4)
+    chunks = ["a", "bb", "a", "ccc", "dddd", "eeeee", "a", "bb", "ccc"]
+    for chunk in chunks:
+        assert list(memory.of([chunk])) == [len(chunk)]
+        assert len(memory) <= 4
+    assert asked == ["a", "bb", "ccc", "dddd", "eeeee", "ccc"]
+
+
 def test_quality_keeps_clean_documents_of_bad_hosts(spark):
     clean = " ".join(f"word{i}" for i in range(80))
     rows = [(i, " ".join(f"w{i}x{k}###" for k in range(80)), "bad", None) for i in range(9)]
